@@ -37,7 +37,7 @@ def typed_value(c: str, dtype: T.DataType) -> Column:
     value = to_number(c)
     if isinstance(dtype, T.IntegerType):
         return F.when(
-            (value >= F.lit(-2147483648.0)) & (value < F.lit(2147483648.0)),
+            (value > F.lit(-2147483649.0)) & (value < F.lit(2147483648.0)),
             F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value)).cast("int"),
         )
     if isinstance(dtype, T.DoubleType):

@@ -229,3 +229,8 @@ def retain_recent(lake: DataFrame, as_of: _dt.date | str, days: int = 30, by: st
         as_of = _dt.date.fromisoformat(as_of)
     cutoff = (as_of - _dt.timedelta(days=days)).strftime("%Y%m%d")
     return lake.where(F.col(by) > F.lit(cutoff))
+
+
+def partition_row_counts(table: DataFrame, by: str = PARTITION_COLUMN) -> DataFrame:
+    """Rows per partition value of a lake table (answered from the partition column alone)."""
+    return table.groupBy(by).agg(F.count(F.lit(1)).alias("row_count"))
