@@ -76,15 +76,17 @@ def typed_cast_failures(df: DataFrame, columns: Sequence[str] = NUMERIC_TEXT_COL
 
 
 def approx_distinct_by_column(df: DataFrame, columns: Sequence[str] = TXN_COLUMNS, rsd: float = 0.01) -> DataFrame:
-    """Per column, a HyperLogLog++ estimate of distinct non-NULL values, all columns in one scan."""
-    counted = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"_d{i}") for i, c in enumerate(columns)])
-    rows = F.array(
-        *[
-            F.struct(F.lit(c).alias("column"), F.col(f"_d{i}").cast("bigint").alias("approx_distinct"))
-            for i, c in enumerate(columns)
-        ]
+    """Per column, a HyperLogLog++ estimate of distinct non-NULL values.
+
+    The data is unpivoted to ``(column, value)`` on the fly and grouped by
+    column, so each column keeps one sketch and the shuffle moves one
+    sketch per column and task, whatever the row count.
+    """
+    return (
+        _unpivot(df, columns)
+        .groupBy("column")
+        .agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"))
     )
-    return counted.select(F.inline(rows))
 
 
 def approx_distinct_receivers_by_region(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
