@@ -30,7 +30,7 @@ def repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.repeated_rows(read_table(spark, data_dir, "landed_txns"))
 
 
-# Reference SQL (DuckDB dialect).
+# Oracle SQL (DuckDB dialect).
 FILE_ARRIVALS_SQL = """
 WITH e AS (SELECT DISTINCT * FROM landing_events),
 c AS (SELECT * FROM e WHERE event_name = 'ObjectCreated:Put'),

@@ -37,7 +37,7 @@ def heavy_hitter_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.heavy_hitters(_txns(spark, data_dir), "receiving_address", share=0.01)
 
 
-# Reference SQL (DuckDB dialect) for the exact profiles.
+# Oracle SQL (DuckDB dialect) for the exact profiles.
 _TXN_TEXT = (
     '"timestamp", sending_address, receiving_address, amount, transaction_type, location_region, '
     "ip_prefix, login_frequency, session_duration, purchase_pattern, age_group, risk_score, anomaly"

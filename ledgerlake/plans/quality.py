@@ -86,7 +86,7 @@ def quarantine_failed_rows(spark: SparkSession, data_dir: str, lake: str | None
     return spark.read.parquet(quarantine).drop(PARTITION_COLUMN)
 
 
-# Reference SQL (DuckDB dialect) for the suite reports.  The rules are read
+# Oracle SQL (DuckDB dialect) for the suite reports.  The rules are read
 # from dq_rules and joined to every (column, value) of the unpivoted data,
 # so one statement covers any suite of the three built-in rule kinds.
 def _split_columns(columns: str) -> list[str]:

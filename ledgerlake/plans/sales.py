@@ -79,7 +79,7 @@ def seller_product_summary(spark: SparkSession, data_dir: str, start=START, end=
     return ops.seller_product_summary(_sales(spark, data_dir), start, end)
 
 
-# Reference SQL (DuckDB dialect) stating each job's result; the pairwise
+# Oracle SQL (DuckDB dialect) stating each job's result; the pairwise
 # queries use the plain quadratic self-join that the Spark plan avoids.
 _PERIOD = "sale_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'"
 

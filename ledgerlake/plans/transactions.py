@@ -73,7 +73,7 @@ def sender_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.sender_activity_summary(_txns(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) that
+# Oracle SQL (DuckDB dialect, tables as views under their names) that
 # states each job's result independently of its Spark plan; tests compare
 # the two.  A number is the trimmed text when it matches the plain decimal
 # pattern; an event time is trimmed all-digit text.

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what the SQL states, on the small
+"""Every job with oracle SQL returns what the SQL states, on the small
 scale factor and on the copy with extra NULLs, repeats and repeated keys."""
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ ORDERED = {"region_risk_ranking", "top_latest_sales", "top_latest_sales_lexical"
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, data_root, scale, job, sql):
+def test_job_matches_oracle_sql(spark, data_root, scale, job, sql):
     data_dir = f"{data_root}/{scale}"
     got = job(spark, data_dir)
     want = duckdb_result(data_dir, sql)
