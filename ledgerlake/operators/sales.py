@@ -92,7 +92,9 @@ def sellers_above_average(
     """
     p1, p2 = _period_rows(sales, sellers, product_1, product_2, start, end, threshold)
     per_store = avg_by_store_seller(p1)
-    per_seller_2 = p2.groupBy("seller_id").agg(F.avg("quantity").alias("m2"))
+    per_seller_2 = p2.groupBy("seller_id").agg(
+        F.sum("quantity").alias("_sum2"), F.count(F.lit(1)).alias("_cnt2")
+    ).withColumn("m2", F.col("_sum2") / F.col("_cnt2"))
     if baseline == "peer":
         store_mean = F.sum("_sum").over(Window.partitionBy("store_id")) / F.sum("_cnt").over(
             Window.partitionBy("store_id")
@@ -103,7 +105,9 @@ def sellers_above_average(
             .select("seller_id")
             .distinct()
         )
-        pooled = p2.agg(F.avg("quantity")).scalar()
+        # The pooled mean comes from the same per-seller sums, so the scalar
+        # subquery reuses their exchange instead of scanning P2 rows again.
+        pooled = per_seller_2.agg(F.sum("_sum2") / F.sum("_cnt2")).scalar()
         beat_2 = per_seller_2.where(F.col("m2") > pooled).select("seller_id")
     elif baseline == "own":
         base = complete_sales(sales, ("seller_id", "quantity"))
