@@ -270,3 +270,28 @@ def approx_store_median_quantity(sales: DataFrame, accuracy: int = 10000) -> Dat
             F.percentile_approx("quantity", 0.5, accuracy).alias("median_quantity"),
         )
     )
+
+
+def avg_in_qualifying_stores(
+    sales: DataFrame, sellers: DataFrame, product: str = "PROD_2", start="2024-01-01", end="2024-06-30", threshold: int = 1000
+) -> DataFrame:
+    """Mean quantity of ``product`` in the period per seller based in a store
+    that sold more than ``threshold`` units of it, counting their sales at any store."""
+    base = complete_sales(sales)
+    qualifying = stores_over_threshold(base, product, start, end, threshold).select("store_id")
+    based = semi_join_stores(sellers, qualifying).select("seller_id")
+    rows = filter_product_period(base, product, start, end).join(based, "seller_id", "left_semi")
+    return rows.groupBy("seller_id").agg(F.avg("quantity").alias("avg_quantity"))
+
+
+def above_group_average(sales: DataFrame, averages: DataFrame, key: str = "seller_id") -> DataFrame:
+    """Sales strictly above their group's ``avg_quantity`` (equi-join on ``key``, then a filter).
+
+    ``averages`` has one row per key, so the join never multiplies sales.
+    """
+    return sales.join(averages.select(key, "avg_quantity"), key).where(F.col("quantity") > F.col("avg_quantity"))
+
+
+def distinct_sellers(rows: DataFrame) -> DataFrame:
+    """Each seller once."""
+    return rows.select("seller_id").distinct()
