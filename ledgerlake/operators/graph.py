@@ -59,7 +59,8 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+    """Whether two distinct edge sets are equal: same size and one inside the other."""
+    return a.count() == b.count() and a.join(b, ["u", "v"], "left_anti").limit(1).count() == 0
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
