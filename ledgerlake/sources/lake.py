@@ -59,14 +59,17 @@ def create_lake_table(
     schema: T.StructType,
     partition_columns: Sequence[str] = (PARTITION_COLUMN,),
     compression: str = "snappy",
+    database_location: str | None = None,
 ) -> None:
     """Create the database and an external Parquet table over ``path`` if absent.
 
     Partition columns are declared with the schema's types (text for the
-    load date).
+    load date).  ``database_location`` places a new database's own folder;
+    by default it goes under the session's warehouse.
     """
     if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
+        where = f" LOCATION '{database_location}'" if database_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`{where}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = ", ".join(f"`{p}`" for p in partition_columns)
     spark.sql(
