@@ -60,3 +60,13 @@ def test_job_matches_oracle_sql(spark, data_root, scale, job, sql):
     want = duckdb_result(data_dir, sql)
     ordered = job.__name__ in ORDERED and job.__name__ != "top_latest_sales"
     assert_same(got, want, ordered=ordered)
+
+
+PLAN_ONLY = [job for job, _ in CASES if job.__name__ not in {"top_latest_sales", "region_risk_ranking", "quarantine_failed_rows"}]
+
+
+@pytest.mark.parametrize("job", PLAN_ONLY, ids=[job.__name__ for job in PLAN_ONLY])
+def test_plans_stay_in_the_jvm(spark, data_root, job):
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
