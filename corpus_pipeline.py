@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.llm import bpe, decontamination, exact_dedup, simhash, toxicity
-from ledgerlake.llm.jobs import read_tokenizer
+from ledgerlake.llm.jobs import read_tokenizer, with_labels
 from ledgerlake.sources.tables import read_table
 from ledgerlake.sources.workspace import scratch_path
 
@@ -19,7 +19,7 @@ from ledgerlake.sources.workspace import scratch_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic, by a model of the labelled ones."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(with_labels(docs, labels))
     return toxicity.drop_toxic(docs, model)
 
 

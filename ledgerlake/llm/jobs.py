@@ -27,6 +27,17 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts of labelled documents with their labels, written to the shared scratch folder.
+
+    Labels grow with the corpus, so they are never broadcast; models read the
+    result several times, and the texts are shuffled once.
+    """
+    path = scratch_path(docs.sparkSession, "labelled-texts")
+    docs.select("doc_id", "text").join(labels.hint("merge"), "doc_id").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copy that stays, of all documents with the same text: the one with the largest id."""
     return exact_dedup.mark_copies(read_table(spark, data_dir, "documents"), keep="largest").withColumnRenamed("id", "doc_id")
@@ -83,7 +94,7 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from four fifths of the labelled ones; the others are held out."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    model = toxicity.fit_toxicity(docs.where(_fold(5) != 0).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.fit_toxicity(with_labels(docs.where(_fold(5) != 0), labels.select("doc_id", "toxic")))
     scores = toxicity.score_toxicity(docs, model).withColumnRenamed("id", "doc_id")
     return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
 
