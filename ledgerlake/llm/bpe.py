@@ -30,7 +30,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_
 _LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 
 #: Encoded words kept by a Python worker, about 150 bytes each.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_500_000
 
 
 def byte_symbols() -> list[str]:
@@ -50,7 +50,13 @@ class _SpacedWords(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = ids = self._bpe.encode_pieces(" " + word)
+        if word[-1:] in (".", ",") and word[:-1].isalpha():  # the mark is a piece of its own
+            ids = self[word[:-1]] + self._bpe.encode_pieces(word[-1])
+        elif word.isalpha():
+            ids = self._bpe.encode_piece(" " + word)
+        else:
+            ids = self._bpe.encode_pieces(" " + word)
+        self[word] = ids
         return ids
 
 
@@ -64,9 +70,10 @@ class BytePairEncoder:
         vocabulary = model["vocab"]
         self._byte_ids = [vocabulary[symbol] for symbol in byte_symbols()]
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-        # by rank: the pair of ids as one number, and the id of the merged symbol
-        self._merges = [(vocabulary[a] << 32 | vocabulary[b], vocabulary[a + b]) for a, b in pairs]
-        self._rank_of = {pair: rank for rank, (pair, _) in enumerate(self._merges)}
+        self._merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
+        self._ranks: list[dict[int, int]] = [{} for _ in range(max(vocabulary.values()) + 1)]  # by left id, then right id
+        for rank, (left, right, _) in enumerate(self._merges):
+            self._ranks[left][right] = rank
         self._strings = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._strings |= {i: content.encode() for content, i in self._special.items()}
@@ -76,32 +83,35 @@ class BytePairEncoder:
     def merge(self, data: bytes) -> list[int]:
         """The ids of one piece."""
         ids = [self._byte_ids[b] for b in data]
-        n, rank_of = len(ids), self._rank_of
-        queue = [rank << 32 | i for i in range(n - 1) if (rank := rank_of.get(ids[i] << 32 | ids[i + 1])) is not None]
+        n, ranks = len(ids), self._ranks
+        shift = n.bit_length()  # an entry is the rank, then the position of the left symbol
+        queue = [rank << shift | i for i, (a, b) in enumerate(zip(ids, ids[1:])) if (rank := ranks[a].get(b)) is not None]
         if not queue:
             return ids
-        after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
+        after, before, position = list(range(1, n + 1)), list(range(-1, n)), (1 << shift) - 1
         heapify(queue)
         while queue:
             entry = heappop(queue)
-            left = entry & 0xFFFFFFFF
-            pair, merged = self._merges[entry >> 32]
+            left = entry & position
+            a, b, merged = self._merges[entry >> shift]
             right = after[left]
-            if right == n or ids[left] << 32 | ids[right] != pair:
+            if right == n or ids[left] != a or ids[right] != b:
                 continue  # one of the two symbols has been merged since
             ids[left], ids[right] = merged, -1
             after[left] = following = after[right]
-            if following < n:
-                before[following] = left
-                if (rank := rank_of.get(merged << 32 | ids[following])) is not None:
-                    heappush(queue, rank << 32 | left)
+            before[following] = left
+            if following < n and (rank := ranks[merged].get(ids[following])) is not None:
+                heappush(queue, rank << shift | left)
             previous = before[left]
-            if previous >= 0 and (rank := rank_of.get(ids[previous] << 32 | merged)) is not None:
-                heappush(queue, rank << 32 | previous)
+            if previous >= 0 and (rank := ranks[ids[previous]].get(merged)) is not None:
+                heappush(queue, rank << shift | previous)
         return [i for i in ids if i >= 0]
 
     def encode_pieces(self, text: str) -> bytes:
-        ids = [i for piece in PIECES.findall(text) for i in self.merge(piece.encode())]
+        return b"".join(map(self.encode_piece, PIECES.findall(text)))
+
+    def encode_piece(self, piece: str) -> bytes:
+        ids = self.merge(piece.encode())
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:

@@ -47,13 +47,16 @@ def encode(ids: np.ndarray) -> Segment:
     if not len(ids):
         empty = np.zeros(0, dtype=np.uint32)
         return Segment(empty, empty, np.zeros((1, LANES), dtype=np.uint64), empty, np.zeros(1, dtype=np.int64), _checksums(ids, 1), 0)
-    symbols, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts).astype(np.uint32)
+    place = (np.cumsum(counts > 0, dtype=np.int32) - 1)[ids]
+    counts = counts[symbols]
     if len(symbols) >= 1 << (SCALE_BITS - 1):
         raise ValueError(f"{len(symbols)} distinct ids are too many for one table")
     frequencies = 1 + counts * ((1 << SCALE_BITS) - len(symbols)) // len(ids)
     common = counts.argmax()
     frequencies[common] += (1 << SCALE_BITS) - frequencies.sum()
-    padded = np.full(blocks * length, common)
+    padded = np.full(blocks * length, common, dtype=np.int32)
     padded[: len(ids)] = place
     steps = padded.reshape(blocks, length // LANES, LANES).transpose(1, 0, 2).reshape(length // LANES, blocks * LANES)
     f = frequencies.astype(np.uint64)
@@ -63,10 +66,10 @@ def encode(ids: np.ndarray) -> Segment:
     for t in range(len(steps) - 1, -1, -1):
         own = f[steps[t]]
         full[t] = over = state >= own << np.uint64(63 - SCALE_BITS)
-        words[t] = state.astype(np.uint32)
-        state = np.where(over, state >> _WORD, state)
+        words[t] = state
+        state >>= over * _WORD
         whole = state // own
-        state = (whole << _SCALE) + (state - whole * own) + below[steps[t]]
+        state += whole * (np.uint64(1 << SCALE_BITS) - own) + below[steps[t]]
     by_block = lambda a: a.reshape(len(steps), blocks, LANES).transpose(1, 0, 2)
     full = by_block(full)
     return Segment(
@@ -80,10 +83,10 @@ def decode(segment: Segment) -> np.ndarray:
         return np.zeros(0, dtype="<u4")
     blocks, length = _block_length(segment.n_tokens)
     f = segment.frequencies.astype(np.uint64)
-    below, symbol_at = np.cumsum(f) - f, np.repeat(np.arange(len(f)), segment.frequencies)
+    below, symbol_at = np.cumsum(f) - f, np.repeat(np.arange(len(f), dtype=np.int32), segment.frequencies)
     state, words = segment.states.astype(np.uint64).reshape(-1), np.append(segment.words, np.uint32(0))
     at = np.cumsum(segment.word_counts) - segment.word_counts
-    found = np.empty((length // LANES, blocks * LANES), dtype=np.int64)
+    found = np.empty((length // LANES, blocks * LANES), dtype=np.int32)
     for t in range(len(found)):
         slot = state & np.uint64((1 << SCALE_BITS) - 1)
         found[t] = symbol = symbol_at[slot.astype(np.int64)]

@@ -10,6 +10,7 @@ which decoding can begin, ``checksums`` verify each block.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +26,7 @@ from ledgerlake.llm import rans
 SEGMENT_TOKENS = 1 << 20
 
 #: Encoded words kept by a Python worker, about 150 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 
 _CODED = {
     "symbols": "binary",
@@ -38,6 +39,30 @@ _CODED = {
 _KINDS = {"symbols": "<u4", "frequencies": "<u4", "states": "<u8", "words": "<u4", "word_counts": "<i8", "checksums": "<u4"}
 
 
+class _Words(dict):
+    """Ids, as little-endian bytes, of words between spaces."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        alike = lambda a, *b: self._ask(a) == b"".join(map(self._ask, b))
+        self._ignores_case = alike("Word", "word")
+        self._splits_marks = alike("word.", "word", ".") and alike("word,", "word", ",")
+
+    def _ask(self, word: str) -> bytes:
+        ids = self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: str) -> bytes:
+        if self._splits_marks and word[-1:] in (".", ",") and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif self._ignores_case and word.isascii() and not word.islower() and word.isalpha():
+            ids = self[word.lower()]
+        else:
+            ids = self._ask(word)
+        self[word] = ids
+        return ids
+
+
 class _WordEncoder:
     """Ids of whole texts from a tokenizer that never looks across a space.
 
@@ -51,17 +76,12 @@ class _WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = _Words(self._tokenizer)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        known = self._known
-        new = list(set().union(*words) - known.keys())
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        ids = [b"".join(map(known.__getitem__, own)) for own in words]
+        ids = [b"".join(map(self._known.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
         shortest = min(range(len(texts)), key=lambda i: (len(texts[i]) < 200, len(texts[i])))
         whole = self._tokenizer.encode(texts[shortest], add_special_tokens=False).ids
         if np.frombuffer(ids[shortest], dtype="<u4").tolist() != whole:
