@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, decontamination, exact_dedup, language, quality, simhash, token_files, toxicity, url_reputation
+from ledgerlake.llm import bpe, decontamination, exact_dedup, language, passages, quality, simhash, token_files, toxicity, url_reputation
 from ledgerlake.sources.tables import read_table
 from ledgerlake.sources.workspace import scratch_path
 
@@ -51,6 +51,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, each with the document it is first met in."""
+    return passages.shared_passages(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them; the others are held out."""
     docs = read_table(spark, data_dir, "documents")
