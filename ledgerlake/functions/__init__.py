@@ -12,6 +12,7 @@ from ledgerlake.functions.columns import (
     normal_address,
     ntz_to_seconds,
     seconds_to_ntz,
+    strip,
     to_number,
     yyyymmdd,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "normal_address",
     "ntz_to_seconds",
     "seconds_to_ntz",
+    "strip",
     "to_number",
     "yyyymmdd",
 ]

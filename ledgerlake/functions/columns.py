@@ -26,21 +26,26 @@ EPOCH = _dt.datetime(1970, 1, 1)
 
 def epoch_ntz() -> Column:
     """1970-01-01 00:00:00 as a time-zone-free timestamp literal."""
-    return F.lit(EPOCH).cast("timestamp_ntz")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: Column | str) -> Column:
+    """The text without white space at either end: spaces, tabs, line ends and form feeds."""
+    return F.trim(_col(c), F.lit(" \t\n\r\f\x0b"))
+
+
 def is_number(c: Column | str) -> Column:
     """True when the trimmed text is a plain decimal number, NULL for NULL."""
-    return F.trim(_col(c)).rlike(NUMBER_PATTERN)
+    return strip(_col(c)).rlike(NUMBER_PATTERN)
 
 
 def to_number(c: Column | str) -> Column:
     """The text's value as double when it is a plain decimal number, else NULL."""
-    t = F.trim(_col(c))
+    t = strip(_col(c))
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
@@ -49,7 +54,7 @@ def digits_seconds(c: Column | str) -> Column:
 
     Digit strings too long for a 64-bit integer also give NULL.
     """
-    t = F.trim(_col(c))
+    t = strip(_col(c))
     return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
 
 
@@ -81,7 +86,7 @@ def yyyymmdd(d: Column | str) -> Column:
 
 def normal_address(c: Column | str) -> Column:
     """Wallet normal form: trimmed and lower-cased; NULL when nothing is left."""
-    n = F.lower(F.trim(_col(c)))
+    n = F.lower(strip(_col(c)))
     return F.when(F.length(n) > 0, n)
 
 

@@ -45,7 +45,8 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
         e.select(F.col("v").alias("x"), F.col("u").alias("y"))
     )
-    low = both.groupBy("x").agg(F.least(F.col("x"), F.min("y")).alias("m"))
+    # Written first, so that the join below shuffles it anew and adaptive execution can split a hub's edges.
+    low = both.groupBy("x").agg(F.least(F.col("x"), F.min("y")).alias("m")).checkpoint()
     out = both.where(F.col("y") > F.col("x")).join(low, "x").select(F.col("y").alias("a"), F.col("m").alias("b"))
     return _canonical(out, "a", "b")
 
@@ -138,8 +139,8 @@ def pagerank(
         )
         rank = new
         if change is not None and change < tolerance:
-            break
-    return rank
+            return rank
+    raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")
 
 
 def reachable_within(edges: DataFrame, seeds: DataFrame, max_hops: int = 3) -> DataFrame:

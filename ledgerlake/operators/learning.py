@@ -50,7 +50,8 @@ def _stages(numeric: Sequence[str]):
 
 def split_by_landing(rows: DataFrame, cutoff: _dt.datetime = TRAIN_BEFORE) -> tuple[DataFrame, DataFrame]:
     """Rows landed before ``cutoff`` train; rows landed on or after it test."""
-    return rows.where(F.col("landed_at") < F.lit(cutoff)), rows.where(F.col("landed_at") >= F.lit(cutoff))
+    at = F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz")
+    return rows.where(F.col("landed_at") < at), rows.where(F.col("landed_at") >= at)
 
 
 def anomaly_classifier(txns: DataFrame, seed: int = 7) -> DataFrame:

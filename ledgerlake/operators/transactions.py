@@ -17,6 +17,7 @@ from ledgerlake.functions import (
     normal_address,
     ntz_to_seconds,
     to_number,
+    strip,
 )
 from ledgerlake.operators.projections import filter_by_type
 from ledgerlake.operators.ranking import order_fields, pick_per_key, sort_desc, top_k
@@ -155,7 +156,7 @@ def address_variants(txns: DataFrame) -> DataFrame:
     pooled = txns.select(
         F.explode(F.array(F.col("sending_address"), F.col("receiving_address"))).alias("raw")
     ).where(F.col("raw").isNotNull())
-    per_raw = pooled.groupBy(F.lower(F.trim("raw")).alias("normal_address"), "raw").agg(
+    per_raw = pooled.groupBy(F.lower(strip("raw")).alias("normal_address"), "raw").agg(
         F.count(F.lit(1)).alias("_n")
     )
     return (

@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import is_number
+from ledgerlake.functions import is_number, strip
 from ledgerlake.operators import profiling
 from ledgerlake.operators.projections import project_raw, stamp_landing_date
 from ledgerlake.operators.quality import custom_rule, rules_from_table, split_by_rules, suite_report
 from ledgerlake.schemas import PARTITION_COLUMN, TXN_COLUMNS
+from ledgerlake.sources.files import scan_files
 from ledgerlake.sources.lake import write_partitioned
 from ledgerlake.sources.tables import read_table
 from ledgerlake.sources.workspace import scratch_path
@@ -47,7 +48,7 @@ def dq_report_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_is_number(c):
     """Holds for plain decimal numbers that are not negative."""
-    return is_number(c) & (F.trim(c).try_cast("double") >= 0)
+    return is_number(c) & (strip(c).try_cast("double") >= 0)
 
 
 def timestamp_is_epoch_seconds(c):
@@ -83,7 +84,7 @@ def quarantine_failed_rows(spark: SparkSession, data_dir: str, lake: str | None
     quarantine = quarantine or scratch_path(spark, "quarantine")
     write_partitioned(passing, lake)
     write_partitioned(failing, quarantine)
-    return spark.read.parquet(quarantine).drop(PARTITION_COLUMN)
+    return scan_files(spark, quarantine, "parquet", failing.schema).drop(PARTITION_COLUMN)
 
 
 # Oracle SQL (DuckDB dialect) for the suite reports.  The rules are read

@@ -95,18 +95,26 @@ WITH s AS (
   WHERE {_PERIOD} AND seller_id IS NOT NULL AND product_id IS NOT NULL AND quantity IS NOT NULL)
 """
 
-MIN_PAIRWISE_DELTA_SQL = _PAIRS + """
-SELECT a.seller_id, min(b.quantity - a.quantity)::BIGINT AS min_delta
-FROM s a JOIN s b ON a.seller_id = b.seller_id AND a.sale_date < b.sale_date
-WHERE a.product_id = 'PROD_1' AND b.product_id = 'PROD_1'
-GROUP BY a.seller_id
-"""
-
-SELLERS_RISING_SQL = _PAIRS + """
-SELECT a.seller_id
-FROM s a JOIN s b ON a.seller_id = b.seller_id AND a.sale_date < b.sale_date
-WHERE a.product_id = 'PROD_1' AND b.product_id = 'PROD_1'
-GROUP BY a.seller_id HAVING min(b.quantity - a.quantity) > 0
+_SOLD = """
+WITH sold AS (
+  SELECT seller_id AS seller, sale_date AS day, quantity AS units FROM seller_sales
+  WHERE product_id = 'PROD_1' AND sale_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+    AND seller_id IS NOT NULL AND quantity IS NOT NULL)
+"""
+
+# For each sale, the least sold on any day after it; a sale on the last day has no such day.
+MIN_PAIRWISE_DELTA_SQL = _SOLD + """
+SELECT seller AS seller_id,
+       min((SELECT min(n.units) FROM sold n WHERE n.seller = sold.seller AND n.day > sold.day) - units)::BIGINT AS min_delta
+FROM sold GROUP BY seller HAVING count(DISTINCT day) > 1
+"""
+
+# Sellers with several days of sales, less those who ever sold no more than on some day before.
+SELLERS_RISING_SQL = _SOLD + """
+SELECT seller AS seller_id FROM sold GROUP BY seller HAVING count(DISTINCT day) > 1
+EXCEPT
+SELECT seller FROM sold WHERE EXISTS (
+  SELECT 1 FROM sold past WHERE past.seller = sold.seller AND past.day < sold.day AND past.units >= sold.units)
 """
 
 SELLERS_RISING_BY_PRODUCT_SQL = _PAIRS + """

@@ -8,13 +8,14 @@ from pyspark.sql import types as T
 from ledgerlake.schemas import RAW_SCHEMA
 
 # Options that make comma-separated text round-trip exactly: RFC 4180
-# quoting, values spanning lines, no whitespace stripping.
+# quoting, no whitespace stripping, and quoted empty text kept apart from NULL.
+# Values that span lines need multiLine=true, which reads each file in one task.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
+    "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",

@@ -109,6 +109,8 @@ def insert_into_table(spark: SparkSession, df: DataFrame, table: str, mode: str
     session setting is switched to dynamic for this insert and restored.
     Append adds rows without replacing any.
     """
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
     target = spark.table(table).schema
     partition_columns = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     aligned = align_to_schema(df, target, partition_columns)

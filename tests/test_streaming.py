@@ -94,3 +94,29 @@ def test_ingest_on_arrival_loads_each_file_once(spark, scratch):
     assert sorted((str(r[0]), r[1]) for r in got) == [("20240101", 2), ("20240103", 1)]
     reports = spark.read.parquet(f"{target}_reports")
     assert reports.where("status = 'PASSED'").count() == reports.count() > 0
+
+
+HEADER = ",".join(TXN_COLUMNS) + "\n"
+
+
+def _land(folder, name, rows, modified=None):
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, name)
+    with open(path, "w", encoding="utf-8") as file:
+        file.write(HEADER + "".join(",".join([str(r)] + ["x"] * (len(TXN_COLUMNS) - 1)) + "\n" for r in rows))
+    if modified:
+        os.utime(path, (modified, modified))
+
+
+def test_load_takes_empty_first_landing_and_very_late_files(spark, scratch):
+    land, lake, ck = (os.path.join(scratch, d) for d in ("landing", "lake", "ck"))
+    run = lambda: ingest_on_arrival(spark, land, lake, ck, [Rule("amount", NOT_NULL)]).awaitTermination()
+    now = dt.datetime(2024, 6, 30).timestamp()
+    _land(land, "empty.csv", [], now)
+    run()
+    _land(land, "new.csv", [1, 2], now + 60)
+    run()
+    _land(land, "late.csv", [3], now - 40 * 86400)
+    run()
+    run()
+    assert sorted(r.timestamp for r in spark.read.parquet(lake).collect()) == ["1", "2", "3"]
