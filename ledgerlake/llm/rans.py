@@ -93,7 +93,7 @@ def decode(segment: Segment) -> np.ndarray:
         state = f[symbol] * (state >> _SCALE) + slot - below[symbol]
         short = (state < _LOW).reshape(blocks, LANES)
         rank = np.cumsum(short, axis=1)
-        take = (at[:, None] + rank - 1)[short]
+        take = np.minimum((at[:, None] + rank - 1)[short], len(words) - 1)  # a damaged block may ask for more
         short = short.reshape(-1)
         state[short] = (state[short] << _WORD) | words[take]
         at = at + rank[:, -1]
