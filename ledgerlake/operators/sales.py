@@ -8,6 +8,8 @@ one per (seller, date) or (store, seller).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import datetime as _dt
 
 from pyspark.sql import DataFrame, Window
@@ -275,23 +277,27 @@ def approx_store_median_quantity(sales: DataFrame, accuracy: int = 10000) -> Dat
 def avg_in_qualifying_stores(
     sales: DataFrame, sellers: DataFrame, product: str = "PROD_2", start="2024-01-01", end="2024-06-30", threshold: int = 1000
 ) -> DataFrame:
-    """Mean quantity of ``product`` in the period per seller based in a store
-    that sold more than ``threshold`` units of it, counting their sales at any store."""
-    base = complete_sales(sales)
-    qualifying = stores_over_threshold(base, product, start, end, threshold).select("store_id")
-    based = semi_join_stores(sellers, qualifying).select("seller_id")
-    rows = filter_product_period(base, product, start, end).join(based, "seller_id", "left_semi")
-    return rows.groupBy("seller_id").agg(F.avg("quantity").alias("avg_quantity"))
+    """Mean quantity of ``product`` in the period per seller based in a store that sold more than
+    ``threshold`` units of it, counting their sales at any store, unknown ones included."""
+    rows = filter_product_period(sales, product, start, end)
+    qualifying = rows.groupBy("store_id").agg(F.sum("quantity").alias("_sold")).where(F.col("_sold") > threshold)
+    based = semi_join_stores(sellers, qualifying.select("store_id")).select("seller_id")
+    return rows.join(based, "seller_id", "left_semi").groupBy("seller_id").agg(F.avg("quantity").alias("avg_quantity"))
 
 
-def above_group_average(sales: DataFrame, averages: DataFrame, key: str = "seller_id") -> DataFrame:
-    """Sales strictly above their group's ``avg_quantity`` (equi-join on ``key``, then a filter).
+def lowest_store_average(sales: DataFrame, sellers: DataFrame, product: str = "PROD_1", start="2024-01-01", end="2024-06-30") -> DataFrame:
+    """Per known seller the lowest of their mean quantities per store of sale; an unknown store counts as one store."""
+    rows = filter_product_period(sales, product, start, end).join(sellers.select("seller_id"), "seller_id", "left_semi")
+    return rows.groupBy("seller_id", "store_id").agg(F.avg("quantity").alias("_mean")).groupBy("seller_id").agg(F.min("_mean").alias("avg_quantity"))
 
-    ``averages`` has one row per key, so the join never multiplies sales.
-    """
-    return sales.join(averages.select(key, "avg_quantity"), key).where(F.col("quantity") > F.col("avg_quantity"))
 
+def above_group_average(sales: DataFrame, averages: DataFrame, keys: Sequence[str] = ("seller_id",)) -> DataFrame:
+    """Sales strictly above their group's ``avg_quantity`` (equi-join on ``keys``, then a filter).
 
-def distinct_sellers(rows: DataFrame) -> DataFrame:
-    """Each seller once."""
-    return rows.select("seller_id").distinct()
+    ``averages`` has one row per key, so the join never multiplies sales.
+    """
+    return (
+        sales.join(averages.select(*keys, "avg_quantity"), [*keys])
+        .where(F.col("quantity") > F.col("avg_quantity"))
+        .select(*sales.columns, "avg_quantity")
+    )

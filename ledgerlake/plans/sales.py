@@ -7,6 +7,7 @@ product 2 is ``PROD_2``; every job takes them as keyword arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import sales as ops
 from ledgerlake.operators.projections import filter_product_period
@@ -35,6 +36,19 @@ def sellers_above_average_own(spark: SparkSession, data_dir: str, start=START, e
     )
 
 
+def avg_in_qualifying_stores(spark: SparkSession, data_dir: str, start=START, end=END, threshold=1000) -> DataFrame:
+    """Mean product-2 quantity of sellers whose home store sells much of it."""
+    return ops.avg_in_qualifying_stores(_sales(spark, data_dir), _sellers(spark, data_dir), "PROD_2", start, end, threshold)
+
+
+def above_group_average(spark: SparkSession, data_dir: str, start=START, end=END, threshold=1000) -> DataFrame:
+    """The sales that beat their own seller's average, as evidence for who is above average."""
+    sales, sellers = _sales(spark, data_dir), _sellers(spark, data_dir)
+    first = ops.lowest_store_average(sales, sellers, "PROD_1", start, end).withColumn("product_id", F.lit("PROD_1"))
+    second = ops.avg_in_qualifying_stores(sales, sellers, "PROD_2", start, end, threshold).withColumn("product_id", F.lit("PROD_2"))
+    return ops.above_group_average(sales, first.unionByName(second), ["seller_id", "product_id"])
+
+
 def sellers_rising(spark: SparkSession, data_dir: str, product="PROD_1", start=START, end=END) -> DataFrame:
     return ops.sellers_rising(_sales(spark, data_dir), product, start, end)
 
@@ -198,3 +212,23 @@ SELECT seller_id, product_id, count(*)::BIGINT AS sale_count, sum(quantity)::BIG
 FROM seller_sales WHERE {_PERIOD} AND seller_id IS NOT NULL AND product_id IS NOT NULL
 GROUP BY seller_id, product_id
 """
+
+_BUSY_STORES = """
+WITH period AS (SELECT * FROM seller_sales WHERE sale_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'),
+busy AS (
+  SELECT seller_id, (SELECT avg(p.quantity) FROM period p WHERE p.seller_id = sellers.seller_id AND p.product_id = 'PROD_2') AS avg_quantity
+  FROM sellers
+  WHERE (SELECT sum(quantity) FROM period p WHERE p.store_id = home_store_id AND p.product_id = 'PROD_2') > 1000
+    AND seller_id IN (SELECT seller_id FROM period WHERE product_id = 'PROD_2'))
+"""
+
+AVG_IN_QUALIFYING_STORES_SQL = _BUSY_STORES + "SELECT seller_id, avg_quantity FROM busy"
+
+ABOVE_GROUP_AVERAGE_SQL = _BUSY_STORES + """
+, means AS (
+  SELECT DISTINCT seller_id, 'PROD_1' AS product_id, min(avg(quantity)) OVER (PARTITION BY seller_id) AS avg_quantity
+  FROM period WHERE product_id = 'PROD_1' AND seller_id IN (SELECT seller_id FROM sellers) GROUP BY seller_id, store_id
+  UNION ALL SELECT seller_id, 'PROD_2', avg_quantity FROM busy)
+SELECT s.seller_id, s.store_id, s.product_id, s.sale_date, s.quantity, m.avg_quantity
+FROM seller_sales s JOIN means m USING (seller_id, product_id) WHERE s.quantity > m.avg_quantity
+"""

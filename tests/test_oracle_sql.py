@@ -23,6 +23,8 @@ CASES = [
     (sales.stores_over_threshold, sales.STORES_OVER_THRESHOLD_SQL),
     (sales.min_pairwise_delta, sales.MIN_PAIRWISE_DELTA_SQL),
     (sales.sellers_rising, sales.SELLERS_RISING_SQL),
+    (sales.avg_in_qualifying_stores, sales.AVG_IN_QUALIFYING_STORES_SQL),
+    (sales.above_group_average, sales.ABOVE_GROUP_AVERAGE_SQL),
     (sales.sellers_rising_by_product, sales.SELLERS_RISING_BY_PRODUCT_SQL),
     (sales.sellers_above_average_peer, sales.SELLERS_ABOVE_AVERAGE_PEER_SQL),
     (sales.sellers_above_average_own, sales.SELLERS_ABOVE_AVERAGE_OWN_SQL),

@@ -79,10 +79,10 @@ def test_min_pairwise_delta_has_no_self_join(spark):
 
 
 def test_qualifying_store_average_and_above_average(spark):
-    from ledgerlake.operators.sales import above_group_average, avg_in_qualifying_stores, distinct_sellers
+    from ledgerlake.operators.sales import above_group_average, avg_in_qualifying_stores
 
     sales, sellers = _above_average_case(spark)
     avgs = {r[0]: r[1] for r in avg_in_qualifying_stores(sales, sellers).collect()}
     assert avgs == {"a": 600.0, "b": 200.0}
     above = above_group_average(sales.where("product_id = 'PROD_2'"), avg_in_qualifying_stores(sales, sellers))
-    assert sorted(r[0] for r in distinct_sellers(above).collect()) == ["b"]
+    assert sorted({r.seller_id for r in above.collect()}) == ["b"]
