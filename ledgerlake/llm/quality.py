@@ -1,8 +1,10 @@
 """Text quality without labelled texts: several rough labellers, weighed against each other.
 
 Each labeller votes good or bad, or abstains, by one property of a text.
-Expectation-maximisation (Dawid and Skene, 1979) estimates from the votes alone
+Expectation-maximisation (after Dawid and Skene, 1979) estimates from the votes alone
 how far each can be trusted, and so how likely a text with given votes is good.
+Poor texts differ: one shouts, another repeats itself.  So every labeller has its own
+kind of poor text, on which the others may vote good.
 These likelihoods are the labels of a linear scorer over hashed character trigrams,
 which also judges texts on which the labellers abstain.
 """
@@ -25,10 +27,13 @@ LABELLERS = (
     ("symbols", 0.03, 0.01),  # characters that are neither letters, digits, white space nor .,;:!?'"()-
     ("capitals", 0.30, 0.15),  # letters in upper case
     ("exclamations", 0.02, 0.005),  # characters that are ! or ?
-    ("repetition", 0.75, 0.60),  # words that occur earlier in the text
-    ("digits", 0.15, 0.05),  # characters that are digits
-    ("brevity", 0.20, 0.04),  # one over the number of words
+    ("repetition", 0.25, 0.10),  # words equal to the word before them
+    ("digits", 0.50, 0.15),  # characters that are digits
 )
+#: Share of good texts on which a labeller votes bad, at most.  Votes alone cannot tell
+#: a labeller's frequent errors from a kind of poor text that it alone sees.
+FALSE_ALARMS = 0.002
+
 _PLAIN = np.zeros(128, dtype=bool)
 _PLAIN[[ord(c) for c in " \t\n\r.,;:!?'\"()-0123456789"]] = True
 
@@ -45,20 +50,24 @@ def _per_text(block: TextBlock, marks: np.ndarray) -> np.ndarray:
     return np.add.reduceat(marks.astype(np.int64), block.text_starts[:-1])
 
 
+def _repeats(block: TextBlock) -> np.ndarray:
+    """Whether each word equals the word before it in the same text."""
+    words = block.word_hashes(40)
+    return np.append(False, (words[1:] == words[:-1]) & (block.word_text[1:] == block.word_text[:-1]))[: len(words)]
+
+
 def votes(block: TextBlock) -> np.ndarray:
     """Text x labeller: 2 good, 1 bad, 0 abstains."""
     codes, ascii_codes = block.codes, np.minimum(block.codes, 127)
     chars = np.maximum(np.diff(block.text_starts) - 1, 1)
     letters = np.maximum(_per_text(block, block.letter), 1)
     words = np.maximum(block.words_per_text(), 1)
-    distinct = np.unique((block.word_text << 40) | block.word_hashes(40)) >> 40
     measures = (
         _per_text(block, ~block.letter & ~(_PLAIN[ascii_codes] & (codes < 128))) / chars,
         _per_text(block, block.letter & (codes != block.lower)) / letters,
         _per_text(block, (codes == 33) | (codes == 63)) / chars,
-        1 - np.bincount(distinct, minlength=block.n_texts) / words,
+        np.bincount(block.word_text, _repeats(block), minlength=block.n_texts) / words,
         _per_text(block, (codes >= 48) & (codes <= 57)) / chars,
-        1 / words,
     )
     return np.stack([np.where(m > bad, 1, np.where(m <= good, 2, 0)) for m, (_, bad, good) in zip(measures, LABELLERS)], axis=1)
 
@@ -71,29 +80,37 @@ def _pattern(votes_: np.ndarray) -> np.ndarray:
 def likely_good(counts: np.ndarray, rounds: int = 200) -> np.ndarray:
     """For every pattern of votes, how likely its texts are good, given how often each pattern occurs.
 
-    Starts from the share of good votes and alternates between estimating
-    what each labeller votes on good and on bad texts and judging the patterns by that.
+    A text is good or has the fault of one labeller that votes bad on it.  Starts by trusting
+    every bad vote, and alternates between estimating what each labeller votes
+    on texts of each kind and judging the patterns by that.
     """
     each = np.arange(len(counts))[:, None] // 3 ** np.arange(len(LABELLERS)) % 3
     cast = np.stack([each == v for v in range(3)], axis=2).astype(float)
-    good = ((each == 2).sum(1) + 0.5) / ((each > 0).sum(1) + 1)
-    good = np.where((each == 1).any(axis=1), np.minimum(good, 0.4), good)
+    possible = np.insert((each == 1).astype(float), 0, 1, axis=1)  # pattern x kind; the first kind is good
+    share = np.where((each == 1).any(axis=1, keepdims=True), np.insert(possible[:, 1:], 0, 0, axis=1), possible)
+    share /= share.sum(axis=1, keepdims=True)
     for _ in range(rounds):
-        odds = np.zeros(len(counts))
-        for sign, share in ((1, good), (-1, 1 - good)):
-            mass = counts * share
-            rates = (np.einsum("p,pjv->jv", mass, cast) + 1) / (mass.sum() + 3)
-            odds += sign * (np.log((mass.sum() + 1) / (counts.sum() + 2)) + np.einsum("pjv,jv->p", cast, np.log(rates)))
-        before, good = good, 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        if np.abs(good - before).max() < 1e-6:
+        mass = counts[:, None] * share
+        sizes = mass.sum(axis=0)
+        rates = (np.einsum("pk,pjv->kjv", mass, cast) + 1) / (sizes[:, None, None] + 3)
+        rates[0, :, 1] = np.minimum(rates[0, :, 1], FALSE_ALARMS)
+        odds = np.log((sizes + 1) / (counts.sum() + len(sizes))) + np.einsum("pjv,kjv->pk", cast, np.log(rates))
+        likely = possible * np.exp(odds - odds.max(axis=1, keepdims=True))
+        before, share = share, likely / likely.sum(axis=1, keepdims=True)
+        if np.abs(share - before).max() < 1e-6:
             break
-    return good
+    return share[:, 0]
 
 
 def _trigram_buckets(block: TextBlock, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed trigrams of the characters as they are, and where those of each text begin."""
+    """Hashed trigrams of the characters as they are, and where those of each text begin.
+
+    The characters of a word that equals the one before it count as one feature of their own.
+    """
     codes = block.codes.astype(np.uint64)
-    return scatter((np.roll(codes, 1) << np.uint64(42)) | (codes << np.uint64(21)) | np.roll(codes, -1), bits), block.text_starts[:-1]
+    keys = (np.roll(codes, 1) << np.uint64(42)) | (codes << np.uint64(21)) | np.roll(codes, -1)
+    keys[block.letter] *= ~np.repeat(_repeats(block), block.ends - block.starts)
+    return scatter(keys, bits), block.text_starts[:-1]
 
 
 def _mean_weight(block: TextBlock, weights: np.ndarray, bits: int) -> np.ndarray:
