@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlake.llm import rans
+from ledgerlake.llm.bpe import byte_symbols
 
 SEGMENT_TOKENS = 1 << 20
 
@@ -39,24 +40,37 @@ _CODED = {
 _KINDS = {"symbols": "<u4", "frequencies": "<u4", "states": "<u8", "words": "<u4", "word_counts": "<i8", "checksums": "<u4"}
 
 
+#: From the bytes of a word, read as Latin-1, to the characters that stand for them in the vocabulary.
+_SYMBOLS = dict(enumerate(byte_symbols()))
+
+
 class _Words(dict):
     """Ids, as little-endian bytes, of words between spaces."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
         alike = lambda a, *b: self._ask(a) == b"".join(map(self._ask, b))
         self._ignores_case = alike("Word", "word")
         self._splits_marks = alike("word.", "word", ".") and alike("word,", "word", ",")
+        self._merges_letters = all(self._ask(w) == self._merge(w) for w in ("word", "a", "straße", "éclairçà"))
 
     def _ask(self, word: str) -> bytes:
         ids = self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _merge(self, word: str) -> bytes:
+        """The ids of a word that needs neither normalising nor splitting."""
+        ids = [t.id for t in self._model.tokenize(word.encode().decode("latin-1").translate(_SYMBOLS))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def __missing__(self, word: str) -> bytes:
         if self._splits_marks and word[-1:] in (".", ",") and word[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
-        elif self._ignores_case and word.isascii() and not word.islower() and word.isalpha():
-            ids = self[word.lower()]
+        elif word.isalpha() and max(word) < "\u0130":  # up to here a letter has one lower case and one normal form
+            if self._ignores_case and not word.islower() and word != word.lower():
+                ids = self[word.lower()]
+            else:
+                ids = self._merge(word) if self._merges_letters else self._ask(word)
         else:
             ids = self._ask(word)
         self[word] = ids
