@@ -175,20 +175,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         names,
-                        pa.array(np.full(len(names), one["file"][0].as_py(), dtype=np.int32)),
-                        pa.array(np.full(len(names), one["segment"][0].as_py(), dtype=np.int32)),
-                        pa.array(ends - lengths),
+                        pa.array(ends - lengths + one["base"][0].as_py()),
                         pa.array(lengths),
                         pa.Array.from_buffers(pa.binary(), len(names), [None, offsets, pa.py_buffer(ids)]),
                     ],
-                    ["id", "file", "segment", "offset", "n_tokens", "ids"],
+                    ["id", "start", "n_tokens", "ids"],
                 )
 
-    documents = files.mapInArrow(decode, f"id {kind}, file int, segment int, offset long, n_tokens long, ids binary")
     in_file = Window.partitionBy("file").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     over_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     before = lambda w: F.coalesce(F.sum("n_tokens").over(w), F.lit(0))
     sizes = files.select("file", "segment", "n_tokens")
     file_starts = sizes.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens")).select("file", before(over_files).alias("file_start"))
     starts = sizes.withColumn("base", before(in_file)).join(file_starts, "file").select("file", "segment", (F.col("base") + F.col("file_start")).alias("base"))
-    return documents.join(starts, ["file", "segment"]).select("id", (F.col("base") + F.col("offset")).alias("start"), "n_tokens", "ids")
+    located = files.join(starts, ["file", "segment"])  # before decoding, while segments are small
+    return located.mapInArrow(decode, f"id {kind}, start long, n_tokens long, ids binary")
