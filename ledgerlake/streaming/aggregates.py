@@ -59,9 +59,12 @@ def hourly_sale_totals_with_watermark(
 
     A window is written once, when the watermark (latest event time seen
     minus ``delay``) passes its end; rows for windows already finalised are
-    dropped as too late.  The file sink is exactly-once through its own log.
+    dropped as too late.  Events dated over a day after they landed come from a wrong
+    clock and are left out: one of them would close every window up to its date.
+    The file sink is exactly-once through its own log.
     """
-    rows = _hourly_sales(stream).withColumn("_t", F.timestamp_seconds("_s"))
+    latest = F.col("landed_at") + F.expr("INTERVAL 1 DAY")
+    rows = _hourly_sales(stream.where(seconds_to_ntz(event_seconds("timestamp")) <= latest)).withColumn("_t", F.timestamp_seconds("_s"))
     agg = (
         rows.withWatermark("_t", delay)
         .groupBy(F.window("_t", "1 hour"))

@@ -53,12 +53,39 @@ def test_dedupe_emits_each_record_once_with_first_landing(spark, scratch):
 
 
 def test_merged_latest_sales_equal_batch_answer(spark, scratch):
-    sink = _replay(spark, scratch, lambda s, out, ck: state.merge_latest_sales(spark, s, out, ck, buckets=4))
+    sink = _replay(spark, scratch, state.merge_latest_sales)
     want = {tuple(r) for r in latest_sale_per_receiver(_all_rows(spark)).where(F.col("receiving_address").isNotNull()).collect()}
     assert {tuple(r) for r in state.read_latest_sales(spark, sink).collect()} == want
     assert {r.receiving_address: r.amount for r in state.read_latest_sales(spark, sink).collect()}["r1"] == "1"
 
 
+def test_latest_sales_survive_replays_and_batches_without_sales(spark, scratch):
+    land, sink = os.path.join(scratch, "landing"), os.path.join(scratch, "sink")
+    latest = lambda: sorted(tuple(r) for r in state.read_latest_sales(spark, sink).collect())
+    assert latest() == []
+    for rows, want in (
+        ([_row("r1", "900", "5", kind="transfer")], []),
+        ([_row("r1", "100", "5"), _row("r2", "50", "7")], [("r1", "100", "5"), ("r2", "50", "7")]),
+        ([_row("r1", "200", "1")], [("r1", "200", "1"), ("r2", "50", "7")]),
+    ):
+        spark.createDataFrame(rows, LANDED_SCHEMA).write.mode("append").parquet(land)
+        state.merge_latest_sales(landed_rows_stream(spark, land), sink, os.path.join(scratch, "ck")).awaitTermination()
+        assert latest() == want
+    state.merge_latest_sales(landed_rows_stream(spark, land), sink, os.path.join(scratch, "lost-ck")).awaitTermination()
+    assert latest() == want
+
+
+def test_wrong_clock_does_not_close_windows(spark, scratch):
+    land, sink, ck = (os.path.join(scratch, d) for d in ("landing", "sink", "ck"))
+    for day in range(4):
+        landed = T0 + dt.timedelta(days=day)
+        second = int(landed.replace(tzinfo=dt.timezone.utc).timestamp())
+        rows = [_row("r1", str(second), "1", landed=landed), _row("r1", "99999999999", "1", landed=landed)]
+        spark.createDataFrame(rows, LANDED_SCHEMA).write.mode("append").parquet(land)
+        aggregates.hourly_sale_totals_with_watermark(landed_rows_stream(spark, land), sink, ck).awaitTermination()
+    assert [r.sale_count for r in spark.read.parquet(sink).collect()] == [1, 1, 1]
+
+
 def test_running_region_risk_equals_batch(spark, scratch):
     sink = _replay(spark, scratch, aggregates.region_risk)
     got = {r.location_region: (r.row_count, r.avg_risk_score) for r in aggregates.region_risk_result(spark, sink).collect()}
