@@ -35,17 +35,15 @@ def feature_frame(txns: DataFrame, numeric: Sequence[str], label: str | None = N
         v = to_number(c)
         cols.append(F.coalesce(v, F.lit(-1.0)).alias(f"num_{c}"))
         cols.append(v.isNull().cast("double").alias(f"missing_{c}"))
-    cats = [F.coalesce(F.col(c), F.lit("<null>")).alias(f"cat_{c}") for c in CATEGORY_FEATURES]
+    # A hash needs no pass over the data and takes any number of values; trees cut its range where values differ.
+    cats = [F.pmod(F.xxhash64(F.coalesce(F.col(c), F.lit("<null>"))), F.lit(1 << 20)).cast("double").alias(f"cat_{c}") for c in CATEGORY_FEATURES]
     extra = [F.col(label)] if label else []
     return txns.select("landed_at", *cols, *cats, *extra)
 
 
-def _stages(numeric: Sequence[str]):
-    indexers = [
-        StringIndexer(inputCol=f"cat_{c}", outputCol=f"idx_{c}", handleInvalid="keep") for c in CATEGORY_FEATURES
-    ]
-    inputs = [f"num_{c}" for c in numeric] + [f"missing_{c}" for c in numeric] + [f"idx_{c}" for c in CATEGORY_FEATURES]
-    return indexers, VectorAssembler(inputCols=inputs, outputCol="features")
+def _assembler(numeric: Sequence[str]) -> VectorAssembler:
+    inputs = [f"num_{c}" for c in numeric] + [f"missing_{c}" for c in numeric] + [f"cat_{c}" for c in CATEGORY_FEATURES]
+    return VectorAssembler(inputCols=inputs, outputCol="features")
 
 
 def split_by_landing(rows: DataFrame, cutoff: _dt.datetime = TRAIN_BEFORE) -> tuple[DataFrame, DataFrame]:
@@ -59,10 +57,9 @@ def anomaly_classifier(txns: DataFrame, seed: int = 7) -> DataFrame:
     the accuracy of always answering the most frequent training label."""
     rows = feature_frame(txns.where(F.col("anomaly").isin(LABELS)), NUMERIC_FEATURES, "anomaly")
     train, test = split_by_landing(rows)
-    indexers, assembler = _stages(NUMERIC_FEATURES)
     label = StringIndexer(inputCol="anomaly", outputCol="label")
     forest = RandomForestClassifier(numTrees=30, maxDepth=8, maxBins=64, seed=seed)
-    model = Pipeline(stages=[*indexers, assembler, label, forest]).fit(train)
+    model = Pipeline(stages=[_assembler(NUMERIC_FEATURES), label, forest]).fit(train)
     majority = (
         train.groupBy("anomaly").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc("anomaly")).first()
     )
@@ -90,9 +87,8 @@ def risk_score_regression(txns: DataFrame, seed: int = 7) -> DataFrame:
     labelled = txns.withColumn("label", to_number("risk_score")).where(F.col("label").isNotNull())
     rows = feature_frame(labelled, others, "label")
     train, test = split_by_landing(rows)
-    indexers, assembler = _stages(others)
     forest = RandomForestRegressor(numTrees=30, maxDepth=8, maxBins=64, seed=seed)
-    model = Pipeline(stages=[*indexers, assembler, forest]).fit(train)
+    model = Pipeline(stages=[_assembler(others), forest]).fit(train)
     mean = train.agg(F.avg("label")).first()[0]
     err = F.col("prediction") - F.col("label")
     scored = model.transform(test)
