@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, decontamination, exact_dedup, language, passages, quality, simhash, token_files, toxicity, url_reputation
+from ledgerlake.llm import bpe, decontamination, exact_dedup, language, line_dedup, passages, quality, simhash, token_files, toxicity, url_reputation
 from ledgerlake.sources.tables import read_table
 from ledgerlake.sources.workspace import scratch_path
 
@@ -122,3 +122,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "passages",
     )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of every document others repeat, and a hash of the text without them."""
+    kept = line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
