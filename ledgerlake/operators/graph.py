@@ -53,7 +53,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     down = e.select(F.col("v").alias("x"), F.col("u").alias("y"))
-    low = down.groupBy("x").agg(F.min("y").alias("m"))
+    low = down.groupBy("x").agg(F.min("y").alias("m")).checkpoint()  # written first, as above
     spokes = down.join(low, "x").select(F.col("y").alias("a"), F.col("m").alias("b"))
     centre = low.select(F.col("x").alias("a"), F.col("m").alias("b"))
     return _canonical(spokes.unionByName(centre), "a", "b")
@@ -89,11 +89,17 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     )
 
 
+def _shares(weights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For edges ``(src, dst, w)``: ``(src, dst, p)`` with the share p of each vertex's weight, and the weight ``(src, w_out)`` itself."""
+    out_weight = weights.groupBy("src").agg(F.sum("w").alias("w_out")).checkpoint()  # written first, as above
+    return weights.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")), out_weight
+
+
 def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-5,
+    tolerance: float = 1e-4,
     max_iterations: int = 200,
 ) -> DataFrame:
     """``(id, rank)``: PageRank of a weighted directed graph, ranks summing to 1.
@@ -106,12 +112,10 @@ def pagerank(
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
-    weights = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    out_weight = weights.groupBy("src").agg(F.sum("w").alias("w_out"))
-    share = (
-        weights.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")).checkpoint()
-    )
-    senders = out_weight.select(F.col("src").alias("id")).checkpoint()
+    weights = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w")).checkpoint()
+    share, out_weight = _shares(weights)
+    share = share.checkpoint()
+    senders = out_weight.select(F.col("src").alias("id"))
     n = vertices.count()
     if n == 0:
         return vertices.select("id", F.lit(None).cast("double").alias("rank"))

@@ -6,8 +6,11 @@ import random
 from collections import defaultdict, deque
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from ledgerlake.operators import graph
 from ledgerlake.operators.graph import connected_components, pagerank, reachable_within
+from tests.plans import split_joins
 
 
 def _random_graph(seed, n=40, m=45):
@@ -90,3 +93,12 @@ def test_reachable_within_matches_bfs(spark):
     s = spark.createDataFrame([(x,) for x in seeds], "address string")
     got = {r.address: r.hops for r in reachable_within(e, s, 3).collect()}
     assert got == want
+
+
+def test_joins_split_a_hub_over_tasks(spark):
+    hub = spark.range(200_000).select((F.col("id") % 1000).alias("other"), F.col("id").alias("leaf"))
+    name = lambda c: F.lpad(F.col(c).cast("string"), 30, "0")
+    down = hub.select(name("leaf").alias("u"), F.when(F.col("other") < 900, "z").otherwise(name("other")).alias("v"))
+    with split_joins(spark) as is_split:
+        assert is_split(graph._small_star(down))
+        assert is_split(graph._shares(down.select(F.col("v").alias("src"), F.col("u").alias("dst"), F.lit(1.0).alias("w")))[0])
