@@ -77,15 +77,21 @@ def encode(ids: np.ndarray) -> Segment:
     )
 
 
-def decode(segment: Segment) -> np.ndarray:
-    """The ids of a segment; raises ValueError if a block does not match its checksum."""
-    if not segment.n_tokens:
+def decode(segment: Segment, start: int = 0, end: int | None = None) -> np.ndarray:
+    """The ids of a segment from number ``start`` up to ``end``, its whole length by default.
+
+    Only the blocks that hold them are decoded.  Raises ValueError if one does not match its checksum.
+    """
+    end = segment.n_tokens if end is None else end
+    if start >= end:
         return np.zeros(0, dtype="<u4")
-    blocks, length = _block_length(segment.n_tokens)
+    _, length = _block_length(segment.n_tokens)
+    part = slice(start // length, -(-end // length))
+    blocks = part.stop - part.start
     f = segment.frequencies.astype(np.uint64)
     below, symbol_at = np.cumsum(f) - f, np.repeat(np.arange(len(f), dtype=np.int32), segment.frequencies)
-    state, words = segment.states.astype(np.uint64).reshape(-1), np.append(segment.words, np.uint32(0))
-    at = np.cumsum(segment.word_counts) - segment.word_counts
+    state, words = segment.states[part].astype(np.uint64).reshape(-1), np.append(segment.words, np.uint32(0))
+    at = (np.cumsum(segment.word_counts) - segment.word_counts)[part]
     found = np.empty((length // LANES, blocks * LANES), dtype=np.int32)
     for t in range(len(found)):
         slot = state & np.uint64((1 << SCALE_BITS) - 1)
@@ -98,6 +104,6 @@ def decode(segment: Segment) -> np.ndarray:
         state[short] = (state[short] << _WORD) | words[take]
         at = at + rank[:, -1]
     ids = segment.symbols.astype("<u4")[found.reshape(-1, blocks, LANES).transpose(1, 0, 2).reshape(-1)]
-    if (_checksums(ids, blocks) != segment.checksums).any():
+    if (_checksums(ids, blocks) != segment.checksums[part]).any():
         raise ValueError("a block of token ids does not match its checksum")
-    return ids[: segment.n_tokens]
+    return ids[start - part.start * length : end - part.start * length]

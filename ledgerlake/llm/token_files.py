@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -64,9 +64,11 @@ class _Words(dict):
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
-        if self._splits_marks and word[-1:] in (".", ",") and word[:-1].isalpha():
+        if not word or max(word) >= "\u0130":  # before it a letter has one lower case and one normal form, and no marks follow it
+            ids = self._ask(word)
+        elif self._splits_marks and word[-1] in ".," and word[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
-        elif word.isalpha() and max(word) < "\u0130":  # up to here a letter has one lower case and one normal form
+        elif word.isalpha():
             if self._ignores_case and not word.islower() and word != word.lower():
                 ids = self[word.lower()]
             else:
@@ -153,6 +155,12 @@ def write_token_files(
     ordered.mapInArrow(code, schema).write.parquet(path)
 
 
+def _segment(row: pa.RecordBatch) -> rans.Segment:
+    parts = {n: np.frombuffer(row[n][0].as_buffer(), dtype=_KINDS[n]) for n in _CODED}
+    parts["states"] = parts["states"].reshape(-1, rans.LANES)
+    return rans.Segment(**parts, n_tokens=row["n_tokens"][0].as_py())
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``(id, start, n_tokens, ids)`` of every document in the files at ``path``.
 
@@ -166,9 +174,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 one = batch.slice(row, 1)
-                parts = {n: np.frombuffer(one[n][0].as_buffer(), dtype=_KINDS[n]) for n in _CODED}
-                parts["states"] = parts["states"].reshape(-1, rans.LANES)
-                ids = rans.decode(rans.Segment(**parts, n_tokens=one["n_tokens"][0].as_py())).tobytes()
+                ids = rans.decode(_segment(one)).tobytes()
                 names, lengths = one["ids"].flatten(), one["lengths"].flatten().to_numpy().astype(np.int64)
                 ends = np.cumsum(lengths)
                 offsets = pa.py_buffer(np.append(0, ends * 4).astype(np.int32))
@@ -190,3 +196,27 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     starts = sizes.withColumn("base", before(in_file)).join(file_starts, "file").select("file", "segment", (F.col("base") + F.col("file_start")).alias("base"))
     located = files.join(starts, ["file", "segment"])  # before decoding, while segments are small
     return located.mapInArrow(decode, f"id {kind}, start long, n_tokens long, ids binary")
+
+
+def read_documents(spark: SparkSession, path: str, wanted: Sequence) -> DataFrame:
+    """``(id, n_tokens, ids)`` of the documents at ``path`` whose id is one of ``wanted``.
+
+    Decoding begins at the last checkpoint before each document and ends at the first behind it.
+    Ids that no document has give no rows.
+    """
+    files = spark.read.parquet(path)
+    kind = files.schema["ids"].dataType.elementType.simpleString()
+    asked = F.array(*map(F.lit, wanted)).cast(f"array<{kind}>")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                one = batch.slice(row, 1)
+                coded, names = _segment(one), one["ids"].flatten()
+                ends = np.cumsum(one["lengths"].flatten().to_numpy().astype(np.int64))
+                starts = np.append(0, ends[:-1])
+                at = [i for i, name in enumerate(names.to_pylist()) if name in wanted]
+                ids = [rans.decode(coded, int(starts[i]), int(ends[i])).tobytes() for i in at]
+                yield pa.RecordBatch.from_arrays([names.take(pa.array(at, pa.int64())), pa.array((ends - starts)[at]), pa.array(ids, pa.binary())], ["id", "n_tokens", "ids"])
+
+    return files.where(F.arrays_overlap("ids", asked)).mapInArrow(decode, f"id {kind}, n_tokens long, ids binary")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -37,6 +38,8 @@ def test_coder_round_trip(n):
     ids = (np.random.default_rng(n).zipf(1.3, n) % 49_000).astype(np.uint32)
     coded = rans.encode(ids)
     assert rans.decode(coded).tolist() == ids.tolist()
+    for start, end in ((n // 3, n // 2), (n - 1, n), (0, 1)):
+        assert rans.decode(coded, max(0, start), min(end, n)).tolist() == ids[max(0, start) : end].tolist()
 
 
 def test_damaged_block_is_noticed():
@@ -57,3 +60,16 @@ def test_token_files_hold_documents_in_order(spark, documents, tokenizer_dir, sc
         assert (row.id, row.start, row.n_tokens) == (name, start, len(want))
         assert zlib.crc32(row.ids) == zlib.crc32(want.tobytes())
         start += len(want)
+    found = {r.id: r for r in token_files.read_documents(spark, f"{scratch}/files", [8, 25, 999]).collect()}
+    assert found.keys() == {8, 25}
+    assert all((found[r.id].n_tokens, found[r.id].ids) == (r.n_tokens, r.ids) for r in got if r.id in found)
+
+
+def test_ids_of_words_in_many_scripts_match_library(tokenizer_dir):
+    spec, draw = _read(tokenizer_dir, "word_bpe_49k.json"), random.Random(23)
+    library, own = Tokenizer.from_str(spec), token_files._WordEncoder(spec)
+    words = ["BELEDİYESİ", "ırmak", "İ", "ह\u0915\u093c", "\u0958", "हक़", "और", "שָׁלוֹם", "עברית", "e\u0301", "É", "ﬁn", "ΑΣ", "ς", "K", "漢字", "don't", "ab", "Straße", "\u0301", "Å", "가", "ᄀ"]
+    marks = ["", ".", ",", "!", "'s", "\u0301", "\u093c", "…", "”", "\u00a0", "-", "7"]
+    for _ in range(4000):
+        text = "".join(draw.choice(words) + draw.choice(marks) + draw.choice([" ", " ", "\n", "", "\t", "  "]) for _ in range(draw.randrange(1, 9)))
+        assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
