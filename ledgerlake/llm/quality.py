@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.calibration import fit_curve
-from ledgerlake.llm.textarrays import TextBlock, blocks, scatter
+from ledgerlake.llm.textarrays import TextBlock, blocks, categories, scatter
 
 #: What a labeller measures: (name, bad beyond, good within); larger measures are worse.
 LABELLERS = (
-    ("symbols", 0.03, 0.01),  # characters that are neither letters, digits, white space nor .,;:!?'"()-
+    ("symbols", 0.03, 0.01),  # symbols, control characters, and ASCII punctuation other than .,;:!?'"()-
     ("capitals", 0.30, 0.15),  # letters in upper case
     ("exclamations", 0.02, 0.005),  # characters that are ! or ?
     ("repetition", 0.25, 0.10),  # words equal to the word before them
@@ -34,8 +35,16 @@ LABELLERS = (
 #: a labeller's frequent errors from a kind of poor text that it alone sees.
 FALSE_ALARMS = 0.002
 
-_PLAIN = np.zeros(128, dtype=bool)
-_PLAIN[[ord(c) for c in " \t\n\r.,;:!?'\"()-0123456789"]] = True
+_DECORATION = [ord(c) for c in "#$%&*+/<=>@[\\]^_`{|}~"]
+
+
+@cache
+def _symbols() -> np.ndarray:
+    """For every code point whether it counts as a symbol.  In no script do marks or ordinary punctuation."""
+    found = np.isin(categories(), [ord("S"), ord("C")])
+    found[[ord(c) for c in "\t\n\r\u00ad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff"]] = False  # line ends and invisible joiners
+    found[_DECORATION] = True
+    return found
 
 
 @dataclass(frozen=True)
@@ -58,12 +67,12 @@ def _repeats(block: TextBlock) -> np.ndarray:
 
 def votes(block: TextBlock) -> np.ndarray:
     """Text x labeller: 2 good, 1 bad, 0 abstains."""
-    codes, ascii_codes = block.codes, np.minimum(block.codes, 127)
+    codes = block.codes
     chars = np.maximum(np.diff(block.text_starts) - 1, 1)
     letters = np.maximum(_per_text(block, block.letter), 1)
     words = np.maximum(block.words_per_text(), 1)
     measures = (
-        _per_text(block, ~block.letter & ~(_PLAIN[ascii_codes] & (codes < 128))) / chars,
+        _per_text(block, _symbols()[codes]) / chars,
         _per_text(block, block.letter & (codes != block.lower)) / letters,
         _per_text(block, (codes == 33) | (codes == 63)) / chars,
         np.bincount(block.word_text, _repeats(block), minlength=block.n_texts) / words,

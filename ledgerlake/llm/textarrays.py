@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from unicodedata import category
 
 import numpy as np
 
@@ -61,9 +62,15 @@ def code_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return lower, letter, script
 
 
+@cache
+def categories() -> np.ndarray:
+    """For every code point the first letter of its Unicode category, as a number: L letter, M mark, N number, P punctuation, S symbol, Z space, C other."""
+    return np.frombuffer("".join(category(chr(code))[0] for code in range(CODE_END + 1)).encode(), dtype=np.uint8)
+
+
 @dataclass
 class TextBlock:
-    """Consecutive texts of a batch and their words, which are maximal runs of letters."""
+    """Consecutive texts of a batch and their words: maximal runs of letters and the marks that combine with them."""
 
     codes: np.ndarray  # code points of all texts, each followed by a line feed
     text_starts: np.ndarray  # where each text begins in codes; one more entry marks the end
@@ -114,6 +121,11 @@ def read_block(texts: list[str | None]) -> TextBlock:
     text_starts = np.concatenate([[0], np.cumsum(sizes)])
     lower, letter, _ = code_tables()
     is_letter = letter[codes]
+    is_mark = categories()[codes] == ord("M") if codes.max() >= 0x300 else None  # the first marks are there
+    if is_mark is not None and is_mark.any():
+        place = np.arange(len(codes))
+        last_letter = np.maximum.accumulate(np.where(is_letter, place, -1))
+        is_letter = is_letter | is_mark & (last_letter > np.maximum.accumulate(np.where(is_letter | is_mark, -1, place)))
     edges = np.diff(is_letter.astype(np.int8), prepend=0)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     word_text = np.searchsorted(text_starts, starts, side="right") - 1
