@@ -95,8 +95,10 @@ def near_duplicate_groups(
     masks = [sum(0xFF << 8 * byte for byte in kept) for kept in combinations(range(8), 8 - max_bits)]
     signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
     keys = F.array(*(F.struct(F.lit(i).alias("positions"), F.col("fingerprint").bitwiseAND(F.lit(signed(m))).alias("bytes")) for i, m in enumerate(masks)))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few rows now, but each gives many
     lists = (
-        nodes.select(F.explode(keys).alias("key"), F.struct("fingerprint", "node").alias("entry"))
+        nodes.repartition(tasks, "fingerprint")
+        .select(F.explode(keys).alias("key"), F.struct("fingerprint", "node").alias("entry"))
         .groupBy("key.positions", "key.bytes")
         .agg(F.collect_list("entry").alias("entries"))
         .where(F.size("entries") > 1)
