@@ -4,8 +4,9 @@ Candidates are found by asymmetric chunks.  The shorter word of a pair contribut
 disjoint chunks, its halves; the longer one contributes its positional
 grams of the same lengths.  One inserted, deleted or replaced character leaves one of the
 chunks whole and moves it by one place at most, so joining chunks with grams finds every
-pair, and the join itself verifies it.  Both sides of the join are keyed by text
-half a word long and shuffled for it alone, so adaptive execution can split a frequent chunk.
+pair, and the join itself verifies it.  The half with the edit is halved again, and the piece of it
+that stays whole is part of the join's key.  So a key holds three quarters of a word, and few
+words share one however many there are.  Both sides are shuffled for the join alone, so adaptive execution can split a frequent key.
 """
 
 from __future__ import annotations
@@ -32,12 +33,21 @@ def count_words(docs: DataFrame, text_column: str = "text", letters: str = WORD_
     return spelled.groupBy(word).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
-def _halves(word: str, size: Column, moved: Column | int) -> Column:
-    """The two chunks of a word of ``size`` characters, or the grams in their places in a word that is longer by ``moved``."""
-    half = F.floor(size / 2).cast("int")
-    first = F.struct(size.alias("size"), F.lit(0).alias("part"), F.substring(word, F.lit(1), half).alias("gram"))
-    second = F.struct(size.alias("size"), F.lit(1).alias("part"), F.substring(word, half + moved + 1, size - half).alias("gram"))
-    return F.array(first, second)
+def _cuts(size: Column) -> list[Column]:
+    """Where the halves of a word of ``size`` characters, and their halves, begin and end."""
+    middle = lambda a, b: F.floor((a + b) / 2).cast("int")
+    half = middle(F.lit(0), size)
+    return [F.lit(0), middle(F.lit(0), half), half, middle(half, size), size]
+
+
+def _keys(word: str, size: Column) -> Column:
+    """A key for each quarter that may hold the edit: the chunk beside it and the rest of its half.
+
+    ``size`` is the length of the shorter word of a pair; in the longer one, what follows the edit lies one place further on.
+    """
+    cuts = _cuts(size)
+    whole = lambda a, b: F.concat(F.substring(word, F.lit(1), a), F.right(word, size - b))
+    return F.array(*(F.struct(size.alias("size"), F.lit(i).alias("edited"), whole(a, b).alias("gram")) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -46,15 +56,14 @@ def near_words(words: DataFrame) -> DataFrame:
     ``word`` is the shorter, or the first in code-point order.  Words are distinct and have two characters or more.
     """
     size = F.length("word")
-    chunks = words.select("word", "n", F.explode(_halves("word", size, 0)).alias("key")).select("word", "n", "key.*")
-    grams = words.select(
-        F.col("word").alias("other"), F.col("n").alias("other_n"), F.explode(F.concat(_halves("word", size, 0), _halves("word", size - 1, 1))).alias("key")
-    ).select("other", "other_n", "key.*")
-    half = F.floor(F.col("size") / 2).cast("int")
-    once = (F.col("part") == 0) | (F.substring("word", F.lit(1), half) != F.substring("other", F.lit(1), half))
+    chunks = words.select("word", "n", F.explode(_keys("word", size)).alias("key")).select("word", "n", "key.*")
+    grams = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.explode(F.concat(_keys("word", size), _keys("word", size - 1))).alias("key"))
+    # An edit between two quarters may be put down to either; the first counts.
+    rest = F.col("size") - F.element_at(F.array(*_cuts(F.col("size"))), F.col("edited") + 1)
+    once = (F.col("edited") == 0) | (F.right("word", rest) != F.right("other", rest))
     ordered = (F.length("other") > F.length("word")) | (F.col("word") < F.col("other"))
     near = ordered & once & (F.levenshtein("word", "other", 1) == 1)
-    return chunks.join(grams, ["size", "part", "gram"]).where(near).select("word", "n", "other", "other_n")
+    return chunks.join(grams.select("other", "other_n", "key.*"), ["size", "edited", "gram"]).where(near).select("word", "n", "other", "other_n")
 
 
 def _follow(links: DataFrame) -> DataFrame:
