@@ -1,6 +1,6 @@
 """The partitioned Parquet lake: writes that replace only the partitions
-they carry, catalog tables over lake folders, sized writes and compaction,
-and the retention filter."""
+they carry, catalog tables over lake folders, sized writes and
+the retention filter."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ import datetime as _dt
 import math
 from collections.abc import Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from pyspark.sql import types as T
 from ledgerlake.functions import json_width
 from ledgerlake.operators.projections import align_to_schema
 from ledgerlake.schemas import PARTITION_COLUMN
+from ledgerlake.sources.files import CSV_WRITE_OPTIONS, scan_csv, scan_files
+from ledgerlake.sources.workspace import checkpoint_root
 
 # Stored size relative to JSON text, per file format and per compression
 # codec; anything else counts as 1.0.
@@ -99,8 +103,12 @@ def _session_conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, previous)
 
 
-def insert_into_table(spark: SparkSession, df: DataFrame, table: str, mode: str = "overwrite") -> None:
-    """Insert into an existing partitioned catalog table.
+def insert_into_table(
+    spark: SparkSession, df: DataFrame, table: str, mode: str = "overwrite", files: int | None = None, compression: str = "snappy"
+) -> None:
+    """Insert into an existing partitioned catalog table, in Parquet files of about 256 MB.
+
+    Each partition gets as many files as the estimate of :func:`size_estimate` suggests, or ``files``.
 
     Columns are matched to the table by name ignoring case (extras dropped,
     gaps filled with NULL; a missing partition column is an error), because
@@ -113,7 +121,7 @@ def insert_into_table(spark: SparkSession, df: DataFrame, table: str, mode: str
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
     target = spark.table(table).schema
     partition_columns = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    aligned = align_to_schema(df, target, partition_columns)
+    aligned, _ = deal_into_files(align_to_schema(df, target, partition_columns), partition_columns, files, compression)
     with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         aligned.write.insertInto(table, overwrite=(mode == "overwrite"))
 
@@ -146,25 +154,29 @@ def file_count(estimated_mb: float, file_format: str = "parquet", compression: s
     return max(1, math.floor(estimated_mb * factor / block_mb))
 
 
+def stored_mb(estimated_mb, file_format: str = "parquet", compression: str = "snappy"):
+    """What an estimate in MB of JSON text takes up as files of a format and codec; for a number or a Column."""
+    return estimated_mb * FORMAT_FACTORS.get(file_format, 1.0) * CODEC_FACTORS.get(compression, 1.0)
+
+
 def write_sized(
-    df: DataFrame,
-    path: str,
-    files: int | None = None,
-    compression: str = "snappy",
-    mode: str = "overwrite",
+    df: DataFrame, path: str, files: int | None = None, compression: str = "snappy", mode: str = "overwrite", file_format: str = "parquet"
 ) -> DataFrame:
-    """Write ``df`` as Parquet files of about 256 MB each, sized from its JSON width.
+    """Write ``df`` as Parquet, CSV or JSON files of about 256 MB each, sized from its JSON width, format and codec.
 
     ``files`` overrides the estimate.  Returns the one-row estimate
     ``(row_count, mean_json_length, estimated_mb, file_count)``.  Empty
     input writes nothing.  The estimate is one small aggregation whose
     single row comes to the driver to pick the partition count.
+
+    :func:`read_sized` gives every value back unchanged.  As CSV, a row of one column that is NULL can't be told from an empty line.
     """
     row = size_estimate(df).first()
     rows = row["row_count"]
     if rows:
-        n = files if files is not None else file_count(row["estimated_mb"], "parquet", compression)
-        df.repartition(n).write.mode(mode).option("compression", compression).parquet(path)
+        n = files if files is not None else file_count(row["estimated_mb"], file_format, compression)
+        writer = df.repartition(n).write.mode(mode).format(file_format).options(**(CSV_WRITE_OPTIONS if file_format == "csv" else {}))
+        writer.option("compression", compression).save(path)
     else:
         n = None
     return df.sparkSession.createDataFrame(
@@ -173,55 +185,34 @@ def write_sized(
     )
 
 
-def compact_partitions(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    by: str = PARTITION_COLUMN,
-    partitions: Sequence[str] | None = None,
-    compression: str = "snappy",
-) -> DataFrame:
-    """Rewrite each partition of a lake folder into ``file_count`` Parquet files.
-
-    Per partition, the file count follows the same estimate as
-    :func:`write_sized`.  Rows are spread over a partition's files by a
-    hash of the whole row and each (partition, file) pair gets its own write
-    task, so every partition ends up with exactly its file count.  The new
-    files are first materialised in the shared checkpoint folder (reliable
-    checkpoint, which also cuts the lineage to the old files), then the
-    partitions are replaced by a dynamic overwrite: partitions not being
-    compacted are never touched.  Returns ``(by, row_count, estimated_mb,
-    file_count)`` per partition.
+def read_sized(spark: SparkSession, path: str, schema: T.StructType, file_format: str = "parquet") -> DataFrame:
+    """Read what :func:`write_sized` wrote; nothing written gives no rows."""
+    if file_format == "csv":
+        return scan_csv(spark, path, schema).rows.select(*schema.names)
+    return scan_files(spark, path, file_format, schema)
+
+
+def deal_into_files(rows: DataFrame, by: Sequence[str], files: int | None = None, compression: str = "snappy") -> tuple[DataFrame, DataFrame]:
+    """Rows dealt over tasks so that a write partitioned by ``by`` gives each partition its number of files.
+
+    That number is ``files``, or follows the estimate of :func:`size_estimate`.  A row goes to one of its partition's files by a hash of
+    all its columns.  Also returns the plan, ``(*by, row_count, mean_json_length, estimated_mb, file_count)`` per partition.
     """
-    rows = read_lake(spark, path, schema)
-    if partitions is not None:
-        rows = rows.where(F.col(by).isin(list(partitions)))
-    data_columns = [f.name for f in schema.fields]
-    plan = (
-        size_estimate(rows, data_columns, [by])
-        .withColumn("file_count", file_count_expr(F.col("estimated_mb"), "parquet", compression))
-        .withColumn("_first", F.sum("file_count").over(_running_total(by)) - F.col("file_count"))
-        .checkpoint()
-    )
-    total = plan.agg(F.sum("file_count")).first()[0] or 0
-    if total:
-        slot = F.pmod(F.xxhash64(*[F.col(c) for c in data_columns]), F.col("file_count")) + F.col("_first")
-        spread = (
-            rows.join(plan.select(by, "file_count", "_first"), by)
-            .withColumn("_slot", slot.cast("int"))
-            .repartitionById(int(total), "_slot")
-            .drop("_slot", "file_count", "_first")
-            .checkpoint()
-        )
-        spread.select(*data_columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
-            "compression", compression
-        ).partitionBy(by).parquet(path)
-    return plan.select(by, F.col("row_count").cast("bigint"), "estimated_mb", F.col("file_count").cast("int"))
-
-
-def _running_total(by: str) -> Window:
-    # One row per partition value, so a single ordered window is small.
-    return Window.orderBy(by).rowsBetween(Window.unboundedPreceding, 0)
+    checkpoint_root(rows.sparkSession)
+    by = list(by)
+    count = F.lit(files).cast("int") if files is not None else file_count_expr(F.col("estimated_mb"), "parquet", compression)
+    sizes = size_estimate(rows, rows.columns, by).withColumn("file_count", count)
+    # One row per partition, each with a folder of its own, so one ordered window and a broadcast are small.
+    before = Window.orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    plan = sizes.withColumn("_first", F.coalesce(F.sum("file_count").over(before), F.lit(0))).checkpoint()
+    total = plan.agg(F.sum("file_count")).first()[0]
+    if not total:
+        return rows, plan.drop("_first")
+    mine = plan.select(*(F.col(c).alias(f"_{c}") for c in by), "file_count", "_first")
+    same = reduce(and_, (rows[c].eqNullSafe(mine[f"_{c}"]) for c in by))
+    slot = F.pmod(F.xxhash64(*rows.columns), F.col("file_count")) + F.col("_first")
+    dealt = rows.join(F.broadcast(mine), same).withColumn("_slot", slot.cast("int")).repartitionById(int(total), "_slot")
+    return dealt.select(*rows.columns), plan.drop("_first")
 
 
 def retain_recent(lake: DataFrame, as_of: _dt.date | str, days: int = 30, by: str = PARTITION_COLUMN) -> DataFrame:

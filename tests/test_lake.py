@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.operators.projections import align_to_schema, project_typed, typed_value
 from ledgerlake.schemas import TXN_COLUMNS
-from ledgerlake.sources import lake
+from ledgerlake.sources import lake, versions
 
 SCHEMA = T.StructType([T.StructField("v", T.StringType()), T.StructField("anomesdia", T.StringType())])
 
@@ -54,15 +54,46 @@ def test_write_sized_round_trip_and_empty(spark, scratch):
     assert not os.path.exists(os.path.join(scratch, "e"))
 
 
+def _data_files(frame):
+    return frame.select("_metadata.file_path").distinct().count()
+
+
 def test_compaction_keeps_rows_and_sets_file_counts(spark, scratch):
     path = os.path.join(scratch, "lake")
-    rows = [(str(i), "2024010" + str(i % 3)) for i in range(300)]
-    lake.write_partitioned(spark.createDataFrame(rows, SCHEMA).repartition(10), path)
-    stats = {r.anomesdia: r for r in lake.compact_partitions(spark, path, SCHEMA).collect()}
-    assert {k: v.row_count for k, v in stats.items()} == {"20240100": 100, "20240101": 100, "20240102": 100}
-    for day, st in stats.items():
-        assert len(glob.glob(os.path.join(path, f"anomesdia={day}", "*.parquet"))) == st.file_count
-    assert sorted(tuple(r) for r in lake.read_lake(spark, path, SCHEMA).collect()) == sorted(rows)
+    rows = [(str(i), "2024010" + str(i % 3)) for i in range(300)] + [("none", None)]
+    versions.replace_partitions(spark.createDataFrame(rows, SCHEMA).repartition(10), path)
+    assert _data_files(spark.read.parquet(f"{path}/rows")) > 4
+    stats = {r.anomesdia: (r.row_count, r.file_count) for r in versions.compact_partitions(spark, path, SCHEMA).collect()}
+    assert stats == {"20240100": (100, 1), "20240101": (100, 1), "20240102": (100, 1), None: (1, 1)}
+    held = versions._held(spark, path)
+    assert len(held) == 1 and _data_files(spark.read.parquet(f"{path}/rows/version={next(iter(held))}")) == 4
+    assert sorted(map(tuple, versions.read_current(spark, path, SCHEMA).collect()), key=str) == sorted(rows, key=str)
+
+
+def test_readers_keep_old_rows_until_the_switch(spark, scratch):
+    path = os.path.join(scratch, "lake")
+    current = lambda: sorted(map(tuple, versions.read_current(spark, path, SCHEMA).collect()), key=str)
+    assert current() == []
+    old = [("1", "d1"), ("1", "d1"), (None, "d1"), (None, "d1"), ("2", "d2"), ("1", "d3"), ("4", None), ("4", None)]
+    versions.replace_partitions(spark.createDataFrame(old, SCHEMA), path)
+    stopped = versions.drop_repeats(spark, path, SCHEMA)  # a run that ends here
+    assert stopped and current() == sorted(old, key=str)
+    versions.switch(spark, path, versions.drop_repeats(spark, path, SCHEMA))
+    assert current() == sorted(set(old), key=str)
+    assert versions.drop_repeats(spark, path, SCHEMA) is None
+    versions.replace_partitions(spark.createDataFrame([("9", "d2")], SCHEMA), path)
+    versions.replace_partitions(spark.createDataFrame([], SCHEMA), path)
+    assert current() == sorted((set(old) - {("2", "d2")}) | {("9", "d2")}, key=str)
+
+
+@pytest.mark.parametrize(("file_format", "codec"), [("parquet", "gzip"), ("csv", "gzip"), ("json", "gzip"), ("json", "none"), ("csv", "none")])
+def test_every_value_survives_every_format(spark, scratch, file_format, codec):
+    odd = [None, "", " ", " x\t", "a,b", 'say "hi"', '"', '""', "line\nbreak", "\r", "a\r\nb\n", "\\", "\\n", "ß漢🙂\u00a0", "null", "\ufeffx", "#c", "'"]
+    rows = [(a, b) for a in odd for b in odd]
+    stats = lake.write_sized(spark.createDataFrame(rows, SCHEMA), f"{scratch}/out", files=3, compression=codec, file_format=file_format).first()
+    got = lake.read_sized(spark, f"{scratch}/out", SCHEMA, file_format)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
+    assert stats.file_count == 3 == _data_files(spark.read.format("binaryFile").load(f"{scratch}/out"))
 
 
 def test_insert_into_table_aligns_and_overwrites_only_present_partitions(spark, scratch):
@@ -75,6 +106,10 @@ def test_insert_into_table_aligns_and_overwrites_only_present_partitions(spark,
     lake.insert_into_table(spark, spark.createDataFrame([("4", "d1")], SCHEMA), table, mode="append")
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
     assert sorted(tuple(r) for r in spark.table(table).collect()) == [("1", "d1"), ("3", "d2"), ("4", "d1")]
+    many = spark.createDataFrame([(str(i), f"d{i % 2 + 5}") for i in range(100)], SCHEMA).repartition(7)
+    for files in (3, None):
+        lake.insert_into_table(spark, many, table, files=files)
+        assert _data_files(spark.table(table).where("anomesdia = 'd5'")) == (files or 1)
 
 
 def test_retention_filter_prunes_partitions(spark, scratch):
