@@ -7,10 +7,15 @@ its rows then repeat with a later ``landed_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.schemas import TXN_COLUMNS
+from ledgerlake.functions import normal_address, strip
+from ledgerlake.functions.columns import MAX_EVENT_SECONDS, digits_seconds, epoch_ntz
+from ledgerlake.operators.projections import typed_value
+from ledgerlake.schemas import TXN_COLUMNS, TYPED_COLUMNS
 
 CREATED = "ObjectCreated:Put"
 EXPIRED = "LifecycleExpiration:Delete"
@@ -78,3 +83,36 @@ def dedupe_transactions(txns: DataFrame) -> DataFrame:
     return txns.groupBy(*TXN_COLUMNS).agg(
         F.min("landed_at").alias("first_landed_at"), F.count(F.lit(1)).alias("copies")
     )
+
+
+def event_time(c: str) -> Column:
+    """The time that digits stand for, as milliseconds if there are 13 of them, else as seconds; NULL for other text and after year 9999."""
+    number = digits_seconds(c)
+    in_ms = F.length(strip(c)) == 13
+    seconds = F.when(~in_ms & (number <= MAX_EVENT_SECONDS), F.timestamp_add("SECOND", number, epoch_ntz()))
+    return F.when(in_ms, F.timestamp_add("MILLISECOND", number, epoch_ntz())).otherwise(seconds)
+
+
+def _one_of(c: str, values: Sequence[str]) -> Column:
+    """The value that equals the trimmed text ignoring case, else NULL."""
+    text = F.lower(strip(c))
+    return F.coalesce(*(F.when(text == F.lower(F.lit(v)), F.lit(v)) for v in values), F.lit(None).cast("string"))
+
+
+def standardize_transactions(txns: DataFrame, value_sets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One typed row per transaction record, however its text was written and however often it landed.
+
+    ``value_sets`` has the accepted spellings of category columns; text that matches none becomes NULL,
+    as do numbers and times that can't be read.  ``first_landed_at`` is the earliest landing of the merged rows.
+    """
+    typed = {c: typed_value(c, kind) for c, kind in TYPED_COLUMNS.items()}
+    known = {
+        **{c: _one_of(c, values) for c, values in value_sets.items()},
+        **typed,
+        **{c: normal_address(c) for c in ("sending_address", "receiving_address")},
+        "timestamp": event_time("timestamp"),
+        "ip_prefix": F.nullif(strip("ip_prefix"), F.lit("")),
+    }
+    names = {"timestamp": "event_time"}
+    rows = txns.select(*(known.get(c, F.col(c)).alias(names.get(c, c)) for c in TXN_COLUMNS), "landed_at")
+    return rows.groupBy(*(names.get(c, c) for c in TXN_COLUMNS)).agg(F.min("landed_at").alias("first_landed_at"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import landing, profiling
+from ledgerlake.operators.quality import IN_LIST, rules_from_table
 from ledgerlake.sources.tables import read_table
 
 
@@ -26,6 +27,13 @@ def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.dedupe_transactions(read_table(spark, data_dir, "landed_txns"))
 
 
+def standardize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed rows in one spelling and typed, with the categories that the default rule suite accepts."""
+    rules = rules_from_table(read_table(spark, data_dir, "dq_rules"), "default")
+    accepted = {r.column: r.value_set for r in rules if r.name == IN_LIST}
+    return landing.standardize_transactions(read_table(spark, data_dir, "landed_txns"), accepted)
+
+
 def repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.repeated_rows(read_table(spark, data_dir, "landed_txns"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import is_number, strip
 from ledgerlake.operators import profiling
 from ledgerlake.operators.projections import project_raw, stamp_landing_date
-from ledgerlake.operators.quality import custom_rule, rules_from_table, split_by_rules, suite_report
+from ledgerlake.operators.quality import FaultyRules, custom_rule, rules_from_table, split_by_rules, suite_report
 from ledgerlake.schemas import PARTITION_COLUMN, TXN_COLUMNS
 from ledgerlake.sources.files import scan_files
 from ledgerlake.sources.lake import write_partitioned
@@ -35,6 +35,16 @@ def dq_suite_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     return suite_report(project_raw(_txns(spark, data_dir)), _suite(spark, data_dir, "extended"))
 
 
+def dq_suite_broken(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the suite ``broken`` can't run: a row for each faulty rule that the error names."""
+    faults = []
+    try:
+        suite_report(project_raw(_txns(spark, data_dir)), _suite(spark, data_dir, "broken"))
+    except FaultyRules as error:
+        faults = [(rule.rule_id, rule.column, rule.name, fault) for rule, fault in error.faults]
+    return spark.createDataFrame(faults, "rule_id long, column_name string, rule_name string, fault string")
+
+
 def dq_sales_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales suite over the typed sales fact."""
     return suite_report(read_table(spark, data_dir, "seller_sales"), _suite(spark, data_dir, "sales"))
@@ -53,7 +63,7 @@ def amount_is_number(c):
 
 def timestamp_is_epoch_seconds(c):
     """Holds for exactly ten digits: epoch seconds between 2001 and 2286."""
-    return c.rlike("^[0-9]{10}$")
+    return c.rlike(r"^[0-9]{10}\z")
 
 
 CUSTOM_RULES = [
@@ -198,3 +208,13 @@ WITH f AS (
   FROM landed_txns)
 SELECT * FROM f WHERE len(failed_columns) > 0
 """
+
+DQ_SUITE_BROKEN_SQL = """
+SELECT * FROM (
+  SELECT rule_id, column_name, rule_name,
+         CASE WHEN rule_name NOT IN ('check_if_not_null', 'check_if_unique', 'check_if_values_in_list') THEN 'unknown_rule'
+              WHEN rule_name = 'check_if_values_in_list' AND value_set IS NULL THEN 'missing_value_set'
+              WHEN rule_name = 'check_if_values_in_list' AND list_count(value_set) < len(value_set) THEN 'null_in_value_set' END AS fault
+  FROM dq_rules WHERE suite = 'broken' AND rule_name IS NOT NULL)
+WHERE fault IS NOT NULL
+"""
