@@ -20,7 +20,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import normal_address, to_number
+from ledgerlake.functions import normal_address, strip, to_number
 
 NUMERIC_FEATURES = ["amount", "login_frequency", "session_duration", "risk_score"]
 CATEGORY_FEATURES = ["transaction_type", "location_region", "ip_prefix", "purchase_pattern", "age_group"]
@@ -114,7 +114,7 @@ def wallet_features(txns: DataFrame) -> DataFrame:
         F.avg(to_number("login_frequency")).alias("mean_logins"),
         F.avg(to_number("risk_score")).alias("mean_risk"),
         F.approx_count_distinct("location_region").alias("regions"),
-    ] + [F.avg((F.lower(F.trim("transaction_type")) == F.lit(t)).cast("double")).alias(f"share_{t}") for t in TYPES]
+    ] + [F.avg((F.lower(strip("transaction_type")) == F.lit(t)).cast("double")).alias(f"share_{t}") for t in TYPES]
     per_wallet = txns.select("*", normal_address("sending_address").alias("address")).where(
         F.col("address").isNotNull()
     )

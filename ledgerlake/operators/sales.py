@@ -28,11 +28,6 @@ def complete_sales(sales: DataFrame, columns: tuple[str, ...] = _KEYS) -> DataFr
     return sales.where(cond)
 
 
-def join_sales_sellers(sales: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Sales whose seller exists in the dimension (inner join; unknown and NULL sellers drop)."""
-    return sales.join(sellers, "seller_id", "inner")
-
-
 def semi_join_stores(sellers: DataFrame, stores: DataFrame) -> DataFrame:
     """Sellers whose home store is in ``stores(store_id)``."""
     return sellers.join(stores, sellers["home_store_id"] == stores["store_id"], "left_semi")

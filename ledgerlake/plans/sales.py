@@ -103,38 +103,37 @@ WHERE product_id = 'PROD_2' AND {_PERIOD} AND store_id IS NOT NULL AND quantity
 GROUP BY store_id HAVING sum(quantity) > 1000
 """
 
-_PAIRS = f"""
-WITH s AS (
-  SELECT seller_id, product_id, sale_date, quantity FROM seller_sales
-  WHERE {_PERIOD} AND seller_id IS NOT NULL AND product_id IS NOT NULL AND quantity IS NOT NULL)
-"""
-
-_SOLD = """
+_PRODUCT_1 = f"""
 WITH sold AS (
-  SELECT seller_id AS seller, sale_date AS day, quantity AS units FROM seller_sales
-  WHERE product_id = 'PROD_1' AND sale_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
-    AND seller_id IS NOT NULL AND quantity IS NOT NULL)
+  SELECT seller_id, sale_date, quantity FROM seller_sales
+  WHERE product_id = 'PROD_1' AND {_PERIOD} AND seller_id IS NOT NULL AND quantity IS NOT NULL)
 """
 
 # For each sale, the least sold on any day after it; a sale on the last day has no such day.
-MIN_PAIRWISE_DELTA_SQL = _SOLD + """
-SELECT seller AS seller_id,
-       min((SELECT min(n.units) FROM sold n WHERE n.seller = sold.seller AND n.day > sold.day) - units)::BIGINT AS min_delta
-FROM sold GROUP BY seller HAVING count(DISTINCT day) > 1
+MIN_PAIRWISE_DELTA_SQL = _PRODUCT_1 + """
+SELECT seller_id,
+       min((SELECT min(later.quantity) FROM sold later WHERE later.seller_id = sold.seller_id AND later.sale_date > sold.sale_date) - quantity)::BIGINT AS min_delta
+FROM sold GROUP BY seller_id HAVING count(DISTINCT sale_date) > 1
 """
 
 # Sellers with several days of sales, less those who ever sold no more than on some day before.
-SELLERS_RISING_SQL = _SOLD + """
-SELECT seller AS seller_id FROM sold GROUP BY seller HAVING count(DISTINCT day) > 1
+SELLERS_RISING_SQL = _PRODUCT_1 + """
+SELECT seller_id FROM sold GROUP BY seller_id HAVING count(DISTINCT sale_date) > 1
 EXCEPT
-SELECT seller FROM sold WHERE EXISTS (
-  SELECT 1 FROM sold past WHERE past.seller = sold.seller AND past.day < sold.day AND past.units >= sold.units)
-"""
-
-SELLERS_RISING_BY_PRODUCT_SQL = _PAIRS + """
-SELECT a.product_id, a.seller_id
-FROM s a JOIN s b ON a.seller_id = b.seller_id AND a.product_id = b.product_id AND a.sale_date < b.sale_date
-GROUP BY a.product_id, a.seller_id HAVING min(b.quantity - a.quantity) > 0
+SELECT seller_id FROM sold WHERE EXISTS (
+  SELECT 1 FROM sold past WHERE past.seller_id = sold.seller_id AND past.sale_date < sold.sale_date AND past.quantity >= sold.quantity)
+"""
+
+# The least of each day must exceed the most of all days before.
+SELLERS_RISING_BY_PRODUCT_SQL = f"""
+WITH days AS (
+  SELECT product_id, seller_id, sale_date, min(quantity) AS lowest, max(quantity) AS highest FROM seller_sales
+  WHERE {_PERIOD} AND product_id IS NOT NULL AND seller_id IS NOT NULL AND quantity IS NOT NULL GROUP BY ALL),
+steps AS (
+  SELECT product_id, seller_id, lowest - max(highest) OVER (
+    PARTITION BY product_id, seller_id ORDER BY sale_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS rise
+  FROM days)
+SELECT product_id, seller_id FROM steps GROUP BY ALL HAVING min(rise) > 0
 """
 
 _ABOVE_AVERAGE_BASE = f"""

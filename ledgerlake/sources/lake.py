@@ -34,15 +34,20 @@ def write_partitioned(
     by: str | Sequence[str] = PARTITION_COLUMN,
     mode: str = "overwrite",
     compression: str = "snappy",
+    gather: bool = True,
 ) -> None:
     """Write Parquet partitioned by ``by``, replacing only the partitions present in ``df``.
 
+    The rows of a partition are gathered in as few tasks as their size allows, so that it does not get a file from every
+    task.  ``gather=False`` saves that shuffle where all rows are of one partition.
+
     Dynamic partition overwrite is set on this write alone; partitions the
     run does not carry keep their files, and an empty run changes nothing.
     """
     by = [by] if isinstance(by, str) else list(by)
     (
-        df.write.mode(mode)
+        (df.hint("rebalance", *by) if gather else df)
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
         .partitionBy(*by)
