@@ -87,6 +87,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(F.col("id").alias("doc_id"), "score", (F.col("score") >= 0.5).alias("kept"))
 
 
+def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each text is good, judged without labels; labelled documents are held out, so they can tell how well."""
+    docs = read_table(spark, data_dir, "documents").where(F.col("text").isNotNull())
+    labelled = read_table(spark, data_dir, "labels").where(F.col("quality").isNotNull())
+    model = quality.fit_quality(docs.join(labelled, "doc_id", "left_anti"))
+    return quality.score_quality(docs, model).select(F.col("id").alias("doc_id"), (F.col("score") >= 0.5).alias("good"))
+
+
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in newly written token-id files, and the checksum of its ids, as read back."""
     path = scratch_path(spark, "token-files")
