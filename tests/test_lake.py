@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import types as T
 
 from ledgerlake.operators.projections import align_to_schema, project_typed, typed_value
-from ledgerlake.schemas import TXN_COLUMNS
+from ledgerlake.operators.quality import NOT_NULL, Rule
+from ledgerlake.plans import ingest
+from ledgerlake.schemas import LAKE_SCHEMA, TXN_COLUMNS
 from ledgerlake.sources import lake, versions
 
 SCHEMA = T.StructType([T.StructField("v", T.StringType()), T.StructField("anomesdia", T.StringType())])
@@ -112,6 +114,21 @@ def test_insert_into_table_aligns_and_overwrites_only_present_partitions(spark,
         assert _data_files(spark.table(table).where("anomesdia = 'd5'")) == (files or 1)
 
 
+def test_table_load_replaces_its_own_partition_only(spark, scratch):
+    table = "load_test.t"
+    lake.create_lake_table(spark, table, os.path.join(scratch, "t"), LAKE_SCHEMA)
+    rows = spark.createDataFrame([(*[str(i)] * len(TXN_COLUMNS), "extra") for i in range(5)], [*reversed(TXN_COLUMNS), "more"])
+    rules = [Rule("amount", NOT_NULL)]
+    for _ in range(2):
+        report = ingest.load_into_table(rows, table, rules, "2024-02-01").first()
+        assert (report.element_count, report.unexpected_count) == (5, 0)
+    ingest.load_into_table(rows.limit(2), table, rules, "2024-03-01")
+    ingest.load_into_table(rows.where("false"), table, rules, "2024-03-01")
+    assert sorted(map(tuple, spark.table(table).groupBy("anomesdia").count().collect())) == [("20240201", 5), ("20240301", 2)]
+    with pytest.raises(ValueError, match="risk_score"):
+        ingest.load_into_table(rows.drop("risk_score"), table, rules)
+
+
 def test_retention_filter_prunes_partitions(spark, scratch):
     path = os.path.join(scratch, "lake")
     lake.write_partitioned(spark.createDataFrame([("1", "20240530"), ("2", "20240601"), ("3", "20240701")], SCHEMA), path)
