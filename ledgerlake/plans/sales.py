@@ -6,9 +6,12 @@ product 2 is ``PROD_2``; every job takes them as keyword arguments.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import forecasting
 from ledgerlake.operators import sales as ops
 from ledgerlake.operators.projections import filter_product_period
 from ledgerlake.sources.tables import read_table
@@ -49,6 +52,11 @@ def above_group_average(spark: SparkSession, data_dir: str, start=START, end=END
     return ops.above_group_average(sales, first.unionByName(second), ["seller_id", "product_id"])
 
 
+def store_demand_forecast(spark: SparkSession, data_dir: str, start=dt.date(2024, 10, 1), months=3) -> DataFrame:
+    """Each store's monthly units for the last quarter of 2024, forecast from the months before it."""
+    return forecasting.forecast_store_demand(_sales(spark, data_dir), start, months)
+
+
 def sellers_rising(spark: SparkSession, data_dir: str, product="PROD_1", start=START, end=END) -> DataFrame:
     return ops.sellers_rising(_sales(spark, data_dir), product, start, end)
 

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import ntz_to_seconds
 from ledgerlake.operators import flows
+from ledgerlake.operators.history import history_features, sale_total_revisions
 from ledgerlake.operators.landing import standardize_transactions
+from ledgerlake.operators.tracing import trace_tainted_funds
 from ledgerlake.schemas import LANDED_SCHEMA, TXN_COLUMNS
+from tests.plans import split_joins
 
 DAY = 86_400
 
@@ -96,3 +99,66 @@ def test_transactions_in_other_spellings_are_one(spark):
     assert [(r.amount, r.transaction_type, r.location_region, r.login_frequency, r.sending_address) for r in got] == [(5.0, "sale", "Asia", 3, "0xa"), (None, None, "Asia", 3, "0xa")]
     assert str(got[0].event_time) == "2023-11-14 22:13:20"
     assert [r.first_landed_at.day for r in got] == [1, 10]
+
+
+def test_history_features_match_a_loop_over_earlier_transactions(spark):
+    rows = [*_random_rows(3, n=200), *ODD, ("0", "x", "y", "1e3"), ("0", "x", "z", "7"), (str(DAY), "x", "y", ".5"), (str(DAY + 1), "x", "", "+2.")]
+    number = lambda a: float(a) if a not in (None, "none", "1e3") else None
+    events = [(s.strip().lower(), int(t), (r or "").strip().lower(), a) for t, s, r, a in set(rows) if s and t and t.isdigit() and int(t) < 10**12]
+    want = []
+    for sender, at, receiver, amount in events:
+        past = [e for e in events if e[0] == sender and e[1] < at]
+        day = [e for e in past if at - e[1] <= DAY]
+        amounts = [number(e[3]) for e in day if number(e[3]) is not None]
+        new = all(e[2] != receiver for e in past) if receiver else None
+        want.append((sender, at, amount, len(past), at - max(e[1] for e in past) if past else None, len(day), sum(amounts) if amounts else None, new))
+    got = history_features(_txns(spark, rows * 2)).withColumn("event_time", ntz_to_seconds("event_time"))
+    columns = ["sender", "event_time", "amount", "prior_count", "seconds_since_last", "count_1d", "amount_1d", "new_receiver"]
+    assert sorted(map(tuple, got.select(columns).collect()), key=str) == sorted(want, key=str)
+    assert ("x", DAY, ".5", 2, DAY, 2, 7.0, False) in want and ("x", DAY + 1, "+2.", 3, 1, 1, 0.5, None) in want
+
+
+def _transfers(spark, rows):
+    """Landed rows from ``(timestamp, sender, receiver, transaction type)``."""
+    return _txns(spark, [(*r[:3], "1") for r in rows]).limit(0).unionByName(
+        spark.createDataFrame(rows, "timestamp string, sending_address string, receiving_address string, transaction_type string"), allowMissingColumns=True
+    )
+
+
+def test_taint_follows_transfers_in_time_order(spark):
+    rows = [
+        ("10", "thief", "a", " SCAM"), ("10", "a", "same second", "sale"), ("11", "A ", "b", "sale"), ("9", "b", "too early", "sale"), ("12", "b", "c", "transfer"),
+        ("50", "thief", "late", "phishing"), ("13", "c", "late", "sale"), ("14", "late", "d", None), ("13", "late", "e", "sale"), ("15", "d", "a", "sale"), ("5", "z", "a", "sale"),
+        ("12", "a", None, "scam"), ("x", "a", "f", "scam"),
+    ]
+    got = trace_tainted_funds(_transfers(spark, rows * 2)).withColumn("first_tainted_at", ntz_to_seconds("first_tainted_at"))
+    assert {tuple(r) for r in got.collect()} == {("a", 10, 2, 3), ("b", 11, 1, 1), ("c", 12, 1, 1), ("late", 13, 2, 2), ("d", 14, 1, 1)}
+    chain = [("0", "w0", "w1", "scam"), *((str(i), f"w{i}", f"w{i + 1}", "sale") for i in range(1, 12))]
+    assert trace_tainted_funds(_transfers(spark, chain)).count() == 12
+    assert trace_tainted_funds(_transfers(spark, chain[1:])).count() == 0
+
+
+def test_tracing_splits_a_busy_sender(spark):
+    seconds = spark.range(0, 200_000, 1, 8).select(
+        F.col("id").cast("string").alias("timestamp"),
+        F.when(F.col("id") % 3 > 0, "hub").otherwise(F.concat(F.lit("wallet "), "id")).alias("sending_address"),
+        F.concat(F.lit("receiver "), "id").alias("receiving_address"),
+        F.when(F.col("id") % 100 == 0, "scam").alias("transaction_type"),
+    )
+    txns = _transfers(spark, [("1", "a", "hub", "scam")]).unionByName(seconds, allowMissingColumns=True)
+    with split_joins(spark) as is_split:
+        assert is_split(trace_tainted_funds(txns))
+
+
+def test_late_files_revise_totals_of_past_days(spark):
+    day = lambda d, hour=12: dt.datetime(2024, 1, d, hour)
+    sale = {"timestamp": "1704067200", "transaction_type": "sale"}  # 2024-01-01
+    landed = [
+        ({"amount": "none"}, day(1)), ({"amount": "5"}, day(2, 0)), ({"amount": "5"}, day(4)), ({"amount": "-1.5"}, day(2, 23)), ({"amount": "7"}, day(5)),
+        ({"amount": "9", "transaction_type": "Sale"}, day(6)), ({"timestamp": "1704153600"}, day(5)), ({"timestamp": "soon"}, day(5)),
+    ]
+    rows = [tuple((sale | change).get(c) for c in TXN_COLUMNS) + ("f", at) for change, at in landed]
+    got = sorted(sale_total_revisions(spark.createDataFrame(rows, LANDED_SCHEMA)).collect())
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    known = lambda d: dt.date(2024, 1, d)
+    assert [tuple(r) for r in got] == [(first, known(1), 1, 1, None), (first, known(2), 2, 3, 3.5), (first, known(5), 3, 4, 10.5), (second, known(5), 1, 1, None)]

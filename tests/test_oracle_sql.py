@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlake.plans import landing, profiling, quality, sales, transactions
+from ledgerlake.plans import flows, landing, profiling, quality, sales, transactions
 from tests.oracle import assert_same, duckdb_result
 
 CASES = [
@@ -48,6 +48,9 @@ CASES = [
     (landing.file_row_counts, landing.FILE_ROW_COUNTS_SQL),
     (landing.dedupe_transactions, landing.DEDUPE_TRANSACTIONS_SQL),
     (landing.repeated_rows, landing.REPEATED_ROWS_SQL),
+    (flows.transaction_history_features, flows.TRANSACTION_HISTORY_FEATURES_SQL),
+    (flows.trace_scam_funds, flows.TRACE_SCAM_FUNDS_SQL),
+    (flows.sale_total_revisions, flows.SALE_TOTAL_REVISIONS_SQL),
 ]
 
 # Results whose order is part of the answer.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from ledgerlake.operators.forecasting import forecast_store_demand
 from ledgerlake.operators.sales import min_pairwise_delta, sellers_above_average, sellers_rising
 
 SALES = "seller_id string, store_id string, product_id string, sale_date date, quantity bigint"
@@ -86,3 +87,20 @@ def test_qualifying_store_average_and_above_average(spark):
     assert avgs == {"a": 600.0, "b": 200.0}
     above = above_group_average(sales.where("product_id = 'PROD_2'"), avg_in_qualifying_stores(sales, sellers))
     assert sorted({r.seller_id for r in above.collect()}) == ["b"]
+
+
+def test_forecast_learns_from_earlier_months_only(spark):
+    draw, start = random.Random(5), dt.date(2024, 10, 1)
+    months = [dt.date(2023 + i // 12, i % 12 + 1, 1) for i in range(24)]
+    # Steady stores with noise, one that opened late, one that sold in a single month and one that opens after the start.
+    rows = [("s", f"steady {k}", "P", m.replace(day=draw.randrange(1, 29)), 100 * k + draw.randrange(-40, 40)) for k in range(1, 61) for m in months]
+    rows += [("s", "late", "P", dt.date(2024, 9, 30), 7), ("s", "once", "P", dt.date(2023, 1, 1), 21), ("s", "once", "P", None, 5), ("s", "once", "P", dt.date(2023, 1, 1), None)]
+    after = [("s", "future", "P", start, 9), ("s", "late", "P", dt.date(2024, 11, 30), -3)]
+    forecast = lambda r: {(x.store_id, x.month): x for x in forecast_store_demand(spark.createDataFrame(r, SALES), start).collect()}
+    got, earlier = forecast(rows + after), forecast([r for r in rows if r[3] and r[3] < start])
+    assert len(got) == 62 * 3 and {k: v.forecast_quantity for k, v in got.items()} == {k: v.forecast_quantity for k, v in earlier.items()}
+    assert [tuple(got["late", m])[2:] for m in months[-3:]] == [(0, 7, 7.0), (-3, 7, 7.0), (0, 7, 7.0)]
+    assert got["once", start].naive_quantity == 0 and 0 <= got["once", start].forecast_quantity < 2
+    missed = lambda c: sum(abs(r.actual_quantity - r[c]) for r in got.values())
+    assert missed("forecast_quantity") < missed("naive_quantity")
+    assert forecast([("s", "late", "P", dt.date(2024, 9, 30), 7)])["late", start].forecast_quantity == 7  # nothing to try decays on
