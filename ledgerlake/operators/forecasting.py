@@ -26,7 +26,7 @@ def _levels(monthly: DataFrame, origins: Sequence[int], decays: Sequence[float])
     last = F.coalesce(F.sum(F.when(F.col("month") == F.col("origin") - 1, F.col("quantity"))), F.lit(0))
     sums = past.groupBy("store_id", "origin", "decay").agg(weighted.alias("total"), F.min("month").alias("since"), last.alias("last_month"))
     weights = (1 - F.pow("decay", F.col("origin") - F.col("since"))) / (1 - F.col("decay"))
-    return sums.select("store_id", "origin", "decay", (F.col("total") / weights).alias("level"), "last_month")
+    return sums.select("store_id", "origin", "decay", F.round(F.col("total") / weights, 3).alias("level"), "last_month")  # rounded, as the order of a sum changes its last digits
 
 
 def forecast_store_demand(sales: DataFrame, start: dt.date, months: int = 3, trials: int = 4, decays: Sequence[float] = DECAYS) -> DataFrame:
