@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, decontamination, exact_dedup, language, line_dedup, passages, quality, simhash, token_files, toxicity, url_reputation
+from ledgerlake.llm import bpe, copied_passages, decontamination, exact_dedup, language, line_dedup, passages, quality, simhash, token_files, toxicity, url_reputation
 from ledgerlake.sources.tables import read_table
 from ledgerlake.sources.workspace import scratch_path
 
@@ -56,6 +56,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.shared_passages(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
 
 
+def passages_from_earlier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more copied word for word from a document with a smaller id."""
+    found = copied_passages.copied_passages(read_table(spark, data_dir, "documents"))
+    return found.withColumnsRenamed({"id": "doc_id", "source_id": "source_doc_id"})
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them; the others are held out."""
     docs = read_table(spark, data_dir, "documents")
