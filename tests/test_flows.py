@@ -162,3 +162,8 @@ def test_late_files_revise_totals_of_past_days(spark):
     first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
     known = lambda d: dt.date(2024, 1, d)
     assert [tuple(r) for r in got] == [(first, known(1), 1, 1, None), (first, known(2), 2, 3, 3.5), (first, known(5), 3, 4, 10.5), (second, known(5), 1, 1, None)]
+
+
+def test_empty_tables_give_no_rows(spark):
+    empty = spark.createDataFrame([], LANDED_SCHEMA)
+    assert all(job(empty).count() == 0 for job in (history_features, sale_total_revisions, trace_tainted_funds))

@@ -104,3 +104,4 @@ def test_forecast_learns_from_earlier_months_only(spark):
     missed = lambda c: sum(abs(r.actual_quantity - r[c]) for r in got.values())
     assert missed("forecast_quantity") < missed("naive_quantity")
     assert forecast([("s", "late", "P", dt.date(2024, 9, 30), 7)])["late", start].forecast_quantity == 7  # nothing to try decays on
+    assert forecast(after) == {}
