@@ -1,19 +1,20 @@
 """Near-duplicate texts by SimHash fingerprints.
 
-Fingerprints that differ in few bits share most of their eight bytes.  An
-inverted index lists fingerprints under the bytes they hold at given
-positions.  Two fingerprints within ``max_bits`` bits share at least
-``8 - max_bits`` positional bytes, so the index has a list for every choice of
-so many positions: a pair that meets in a list has reached the minimum of
-shared bytes, and every pair that reaches it meets.  In a list only
-``8 * max_bits`` bits are free, which bounds the distinct fingerprints it can
-hold; each list is verified bit by bit and yields the links that connect it,
-not all of its pairs.
+Fingerprints within ``max_bits`` bits share at least ``8 - max_bits`` of their
+eight bytes.  An inverted index lists fingerprints under the bytes they hold at
+given positions.  The eight positions are cut into ``max_bits + 2`` blocks, of
+which such a pair shares at least two whole ones, so a list for every two blocks
+brings each pair together.  Within a list, the positional bytes that pairs share
+are tallied; pairs that reach the guaranteed minimum are verified bit by bit.
+
+A crowded list is split by further bytes, up to the guaranteed minimum.  That
+leaves ``8 * max_bits`` bits free, which bounds the distinct fingerprints of a
+list.  Each list yields the links that connect it, not all of its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -24,10 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.graph import connected_components
-from ledgerlake.sources.workspace import checkpoint_root
+from ledgerlake.sources.workspace import checkpoint_root, scratch_path
 
 #: Shingles hashed at a time, which bounds memory for long texts.
 _CHUNK = 1 << 16
+#: Fingerprints from which on a list is split by further bytes.
+_CROWDED = 4096
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 3, seed: int = 42) -> int:
@@ -71,13 +74,49 @@ def connecting_links(values: np.ndarray, max_bits: int) -> list[tuple[int, int]]
         queue, left = [int(left[0])], left[1:]
         while queue and len(left):
             at = queue.pop()
-            near = np.bitwise_count(values[left] ^ values[at]) <= max_bits
+            differing = values[left] ^ values[at]
+            shared = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
+            near = shared >= 8 - max_bits
+            near[near] = np.bitwise_count(differing[near]) <= max_bits
             found, left = left[near].tolist(), left[~near]
             links += [(at, other) for other in found]
             queue += found
     return links
 
 
+def _mask(positions: Iterable[int]) -> int:
+    """The bits of the bytes at ``positions``, as a signed long."""
+    return int(np.uint64(sum(0xFF << 8 * p for p in positions)).astype(np.int64))
+
+
+def list_masks(max_bits: int) -> dict[int, list[int]]:
+    """The bytes that name a list, and for each choice the larger ones that split it when it is crowded."""
+    blocks = np.array_split(np.arange(8), min(8, max_bits + 2))
+    coarse = [set(np.concatenate(c).tolist()) for c in combinations(blocks, len(blocks) - max_bits)]
+    fine = [set(c) for c in combinations(range(8), 8 - max_bits)]
+    return {_mask(c): [_mask(f) for f in fine if c <= f] for c in coarse}
+
+
+def _lists(nodes: DataFrame, max_bits: int) -> DataFrame:
+    """``(prints, names)``: fingerprints that share the bytes of a list, and their nodes."""
+    spark, masks = nodes.sparkSession, list_masks(max_bits)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # few rows now, but each gives many
+    held = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bytes")
+    entries = nodes.repartition(tasks, "fingerprint").withColumn("mask", F.explode(F.lit(list(masks)))).select("*", held)
+    path = scratch_path(spark, "crowded-lists")  # written, so that Spark knows its size before it joins
+    sizes = entries.groupBy("mask", "bytes").count()
+    sizes.where(F.col("count") >= _CROWDED).select("mask", "bytes", F.lit(True).alias("crowded")).write.parquet(path)
+    finer = F.create_map(*(F.lit(x) for item in masks.items() for x in item))[F.col("mask")]
+    return (
+        entries.join(spark.read.parquet(path), ["mask", "bytes"], "left")
+        .select("fingerprint", "node", F.explode(F.when(F.col("crowded"), finer).otherwise(F.array("mask"))).alias("mask"))
+        .groupBy("mask", held)
+        .agg(F.collect_list(F.struct("fingerprint", "node")).alias("entries"))
+        .where(F.size("entries") > 1)
+        .select(F.col("entries.fingerprint").alias("prints"), F.col("entries.node").alias("names"))
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3, max_bits: int = 2
 ) -> DataFrame:
@@ -92,18 +131,6 @@ def near_duplicate_groups(
     checkpoint_root(docs.sparkSession)
     prints = fingerprints(docs, id_column, text_column, shingle_words).checkpoint()
     nodes = prints.dropna(subset=["id"]).groupBy("fingerprint").agg(F.min("id").alias("node")).checkpoint()
-    masks = [sum(0xFF << 8 * byte for byte in kept) for kept in combinations(range(8), 8 - max_bits)]
-    signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
-    keys = F.array(*(F.struct(F.lit(i).alias("positions"), F.col("fingerprint").bitwiseAND(F.lit(signed(m))).alias("bytes")) for i, m in enumerate(masks)))
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few rows now, but each gives many
-    lists = (
-        nodes.repartition(tasks, "fingerprint")
-        .select(F.explode(keys).alias("key"), F.struct("fingerprint", "node").alias("entry"))
-        .groupBy("key.positions", "key.bytes")
-        .agg(F.collect_list("entry").alias("entries"))
-        .where(F.size("entries") > 1)
-        .select(F.col("entries.fingerprint").alias("prints"), F.col("entries.node").alias("names"))
-    )
     kind = nodes.schema["node"].dataType.simpleString()
 
     def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,7 +142,7 @@ def near_duplicate_groups(
             ]
             yield pd.DataFrame(pairs, columns=["src", "dst"])
 
-    links = lists.mapInPandas(link, f"src {kind}, dst {kind}").distinct()
+    links = _lists(nodes, max_bits).mapInPandas(link, f"src {kind}, dst {kind}").distinct()
     groups = connected_components(nodes.select(F.col("node").alias("id")), links)
     named = nodes.join(groups.withColumnRenamed("id", "node"), "node").select("fingerprint", "component").checkpoint()
     return prints.join(named, "fingerprint", "left").select("id", "fingerprint", "component")

@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from ledgerlake.llm import exact_dedup, simhash
@@ -55,7 +56,9 @@ def _slow_fingerprint(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def test_near_copy_groups_match_all_pairs(documents):
+@pytest.mark.parametrize("crowded", [4096, 3])
+def test_near_copy_groups_match_all_pairs(documents, monkeypatch, crowded):
+    monkeypatch.setattr(simhash, "_CROWDED", crowded)
     draw = random.Random(5)
     base = [f"w{draw.randrange(1000)}" for _ in range(400)]
     rows = list(ODD_TEXTS)
@@ -83,3 +86,13 @@ def test_links_connect_what_all_pairs_connect():
     links = simhash.connecting_links(values, 2)
     assert len(links) == 5  # all but the last value
     assert all((int(values[a]) ^ int(values[b])).bit_count() <= 2 for a, b in links)
+
+
+@pytest.mark.parametrize("max_bits", range(8))
+def test_close_fingerprints_share_a_list_and_a_part_of_it(max_bits):
+    draw = random.Random(max_bits)
+    masks = simhash.list_masks(max_bits)
+    for _ in range(500):
+        differing = sum(1 << bit for bit in draw.sample(range(64), max_bits))
+        met = [parts for mask, parts in masks.items() if not differing & mask]
+        assert met and all(any(not differing & part for part in parts) for parts in met)
