@@ -3,7 +3,7 @@
 Each is a streaming aggregation whose state lives in the checkpoint, run in
 update mode: a micro-batch emits only the groups it changed, the sink keeps
 them under the batch id, and the current result is, per group, the row of
-the latest batch.  Nothing is dropped for arriving late except in
+the latest batch.  Earlier rows are merged away now and then.  Nothing is dropped for arriving late except in
 :func:`hourly_sale_totals_with_watermark`, which exists to finalise windows.
 """
 
@@ -13,18 +13,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions import event_seconds, seconds_to_ntz, to_number
 from ledgerlake.operators.quality import Rule, violation_counts, violation_rows
-from ledgerlake.streaming.sinks import BATCH, latest_per_key, start, write_batch
+from ledgerlake.streaming.sinks import RunningResult, latest_per_key, start
 
 
-def _update_sink(path: str):
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
+def _hourly_totals(path: str) -> RunningResult:
+    schema = T.StructType.fromDDL("window_start timestamp_ntz, sale_count long, total_amount double")
+    return RunningResult(path, schema, lambda rows: latest_per_key(rows, ["window_start"]))
 
-    return handler
+
+def _region_risks(path: str) -> RunningResult:
+    schema = T.StructType.fromDDL("location_region string, row_count long, avg_risk_score double")
+    return RunningResult(path, schema, lambda rows: latest_per_key(rows, ["location_region"]))
+
+
+def _violations(path: str, rules: Sequence[Rule]) -> RunningResult:
+    counters = ["_rows", *(f"_u{i}" for i in range(sum(r.is_row_rule for r in rules)))]
+    schema = T.StructType([T.StructField("_k", T.IntegerType()), *(T.StructField(c, T.LongType()) for c in counters)])
+    return RunningResult(path, schema, lambda rows: latest_per_key(rows, ["_k"]))
 
 
 def _hourly_sales(stream: DataFrame) -> DataFrame:
@@ -39,12 +49,11 @@ def hourly_sale_totals(stream: DataFrame, sink: str, checkpoint: str, available_
     rows = _hourly_sales(stream)
     hour = seconds_to_ntz(F.floor(F.col("_s") / 3600) * 3600).alias("window_start")
     agg = rows.groupBy(hour).agg(F.count(F.lit(1)).alias("sale_count"), F.sum("_a").alias("total_amount"))
-    return start(agg, _update_sink(sink), checkpoint, output_mode="update", available_now=available_now)
+    return start(agg, _hourly_totals(sink).add, checkpoint, output_mode="update", available_now=available_now)
 
 
 def hourly_sale_totals_result(spark: SparkSession, sink: str) -> DataFrame:
-    cur = latest_per_key(spark, sink, ["window_start"], ["sale_count", "total_amount"])
-    return cur.select(
+    return _hourly_totals(sink).current(spark).select(
         "window_start",
         F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"),
         "sale_count",
@@ -86,12 +95,12 @@ def region_risk(stream: DataFrame, sink: str, checkpoint: str, available_now: bo
     agg = stream.groupBy("location_region").agg(
         F.count(F.lit(1)).alias("row_count"), F.avg(to_number("risk_score")).alias("avg_risk_score")
     )
-    return start(agg, _update_sink(sink), checkpoint, output_mode="update", available_now=available_now)
+    return start(agg, _region_risks(sink).add, checkpoint, output_mode="update", available_now=available_now)
 
 
 def region_risk_result(spark: SparkSession, sink: str) -> DataFrame:
-    cur = latest_per_key(spark, sink, ["location_region"], ["row_count", "avg_risk_score"])
-    return cur.orderBy(F.col("avg_risk_score").desc_nulls_last(), F.col("location_region").asc_nulls_last())
+    risks = _region_risks(sink).current(spark).select("location_region", "row_count", "avg_risk_score")
+    return risks.orderBy(F.col("avg_risk_score").desc_nulls_last(), F.col("location_region").asc_nulls_last())
 
 
 def quality_counts(
@@ -99,10 +108,8 @@ def quality_counts(
 ) -> StreamingQuery:
     """Running totals of row-rule violations: one global aggregation whose state is a few counters."""
     agg = violation_counts(stream, rules).withColumn("_k", F.lit(0))
-    return start(agg, _update_sink(sink), checkpoint, output_mode="update", available_now=available_now)
+    return start(agg, _violations(sink, rules).add, checkpoint, output_mode="update", available_now=available_now)
 
 
 def quality_counts_result(spark: SparkSession, sink: str, rules: Sequence[Rule]) -> DataFrame:
-    rows = spark.read.parquet(sink)
-    latest = rows.where(F.col(BATCH) == rows.agg(F.max(BATCH)).scalar())
-    return violation_rows(latest, rules)
+    return violation_rows(_violations(sink, rules).current(spark), rules)

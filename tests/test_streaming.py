@@ -6,12 +6,14 @@ import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.operators.quality import NOT_NULL, Rule
 from ledgerlake.operators.transactions import latest_sale_per_receiver
 from ledgerlake.schemas import LANDED_SCHEMA, TXN_COLUMNS
 from ledgerlake.streaming import aggregates, state
 from ledgerlake.streaming.ingest import ingest_on_arrival
+from ledgerlake.streaming.sinks import RunningResult, latest_per_key
 from ledgerlake.streaming.sources import landed_rows_stream
 
 T0 = dt.datetime(2024, 1, 1, 12)
@@ -75,6 +77,33 @@ def test_latest_sales_survive_replays_and_batches_without_sales(spark, scratch):
     assert latest() == want
 
 
+def test_merged_parts_hold_the_latest_row_of_every_key(spark, scratch):
+    schema = T.StructType.fromDDL("name string, total long")
+    result = RunningResult(scratch, schema, lambda rows: latest_per_key(rows, ["name"]), merge_every=2)
+    held = lambda: {r["name"]: r["total"] for r in result.current(spark).collect()}
+    parts = lambda: len([d for d in os.listdir(scratch) if d.startswith("part-")])
+    assert held() == {}
+    want = {}
+    for batch, rows in enumerate([{"a": 1, None: 1}, {"b": 1}, {"a": 2}, {}, {"b": 5, "c": 1}]):
+        want |= rows
+        for _ in range(2):  # each batch is tried twice
+            result.add(spark.createDataFrame(list(rows.items()), schema), batch)
+            assert held() == want
+    newest = os.path.join(scratch, result._newest(spark)["name"])
+    assert {r["name"] for r in spark.read.parquet(newest + "/merged").collect()} == {"a", "b", None}
+    assert parts() == 4  # the first batch begins one each time
+    result.add(spark.createDataFrame([("a", 1)], schema), 0)  # the stream lost its checkpoint and counts anew
+    assert held() == want | {"a": 1}
+
+
+def test_part_that_was_not_finished_is_not_read(spark, scratch):
+    schema = T.StructType.fromDDL("name string, total long")
+    result = RunningResult(scratch, schema, lambda rows: latest_per_key(rows, ["name"]), merge_every=1)
+    result.add(spark.createDataFrame([("a", 1)], schema), 0)
+    spark.createDataFrame([("a", 7, 0)], "name string, total long, batch_id long").write.parquet(f"{scratch}/part-stopped/merged")
+    assert [r["total"] for r in result.current(spark).collect()] == [1]
+
+
 def test_wrong_clock_does_not_close_windows(spark, scratch):
     land, sink, ck = (os.path.join(scratch, d) for d in ("landing", "sink", "ck"))
     for day in range(4):
