@@ -102,3 +102,11 @@ def test_joins_split_a_hub_over_tasks(spark):
     with split_joins(spark) as is_split:
         assert is_split(graph._small_star(down))
         assert is_split(graph._shares(down.select(F.col("v").alias("src"), F.col("u").alias("dst"), F.lit(1.0).alias("w")))[0])
+
+
+def test_iterations_do_not_move_the_edges(spark):
+    links = graph.kept_by_source(spark.range(1000).select((F.col("id") % 7).alias("src"), F.col("id").alias("dst")))
+    ranks = spark.range(7).select(F.col("id").alias("src"), F.lit(0.5).alias("rank"))
+    plan = links.join(ranks.hint("merge"), "src")._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    links.unpersist()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan and "Sort [" not in plan
