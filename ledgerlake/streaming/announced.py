@@ -22,6 +22,11 @@ from ledgerlake.streaming.sinks import BATCH, start, write_batch
 _LOG = f"object_key string, announced_at timestamp_ntz, landed_at timestamp_ntz, row_count long, {BATCH} long"
 
 
+def _of_files(landed: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of the given files.  A batch announces few names next to the rows, so the names go to the rows and no row moves."""
+    return landed.join(F.broadcast(files), files.columns, "left_semi")
+
+
 def load_announced_files(notices: DataFrame, landed: DataFrame, target: str, log: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start loading files of ``landed`` into ``target`` as the stream ``notices`` announces them.
 
@@ -35,7 +40,7 @@ def load_announced_files(notices: DataFrame, landed: DataFrame, target: str, log
         held = scan_files(spark, log, "parquet", _LOG).where((F.col(BATCH) < batch_id) & F.col("landed_at").isNotNull())
         announced = batch.where(F.col("event_name") == CREATED).select("object_key", "event_time").distinct()
         waiting = announced.join(held.select("object_key"), "object_key", "left_anti")
-        landings = landed.join(waiting, F.col("source_file") == F.col("object_key"), "left_semi").groupBy("source_file", "landed_at").agg(F.count(F.lit(1)).alias("row_count"))
+        landings = _of_files(landed, waiting.select(F.col("object_key").alias("source_file")).distinct()).groupBy("source_file", "landed_at").agg(F.count(F.lit(1)).alias("row_count"))
         found = (
             waiting.join(landings, (F.col("source_file") == F.col("object_key")) & (F.col("landed_at") <= F.col("event_time")))
             .groupBy("object_key", "event_time")
@@ -46,7 +51,7 @@ def load_announced_files(notices: DataFrame, landed: DataFrame, target: str, log
             .checkpoint()
         )
         chosen = found.select(F.col("object_key").alias("source_file"), "landed_at")
-        rows = stamp_landing_date(landed.join(chosen, ["source_file", "landed_at"], "left_semi"))
+        rows = stamp_landing_date(_of_files(landed, chosen))
         write_batch(rows.select(*TXN_COLUMNS, "source_file", PARTITION_COLUMN), target, batch_id, by=[PARTITION_COLUMN])
         entries = announced.groupBy("object_key").agg(F.min("event_time").alias("announced_at")).join(found, "object_key", "left")
         write_batch(entries, log, batch_id)

@@ -11,10 +11,11 @@ from pyspark.sql import types as T
 from ledgerlake.operators.quality import NOT_NULL, Rule
 from ledgerlake.operators.transactions import latest_sale_per_receiver
 from ledgerlake.schemas import LANDED_SCHEMA, TXN_COLUMNS
-from ledgerlake.streaming import aggregates, state
+from ledgerlake.streaming import aggregates, announced, state
 from ledgerlake.streaming.ingest import ingest_on_arrival
 from ledgerlake.streaming.sinks import RunningResult, latest_per_key
 from ledgerlake.streaming.sources import landed_rows_stream
+from tests.plans import split_joins
 
 T0 = dt.datetime(2024, 1, 1, 12)
 
@@ -176,3 +177,11 @@ def test_load_takes_empty_first_landing_and_very_late_files(spark, scratch):
     run()
     run()
     assert sorted(r.timestamp for r in spark.read.parquet(lake).collect()) == ["1", "2", "3"]
+
+
+def test_rows_stay_where_they_are_when_files_are_announced(spark):
+    landed = spark.range(100).select(F.concat(F.lit("file "), F.col("id") % 5).alias("source_file"), "id")
+    found = announced._of_files(landed, spark.createDataFrame([("file 1",)], "source_file string"))
+    with split_joins(spark):  # nothing is small enough to be broadcast unasked
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == 20
