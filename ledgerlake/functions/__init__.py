@@ -11,6 +11,7 @@ from ledgerlake.functions.columns import (
     json_width,
     normal_address,
     ntz_to_seconds,
+    row_key,
     seconds_to_ntz,
     strip,
     to_number,
@@ -28,6 +29,7 @@ __all__ = [
     "json_width",
     "normal_address",
     "ntz_to_seconds",
+    "row_key",
     "seconds_to_ntz",
     "strip",
     "to_number",

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import normal_address, strip
+from ledgerlake.functions import normal_address, row_key, strip
 from ledgerlake.functions.columns import event_seconds, seconds_to_ntz
+from ledgerlake.operators.graph import kept_by_source
 from ledgerlake.schemas import TXN_COLUMNS
 from ledgerlake.sources.workspace import checkpoint_root
 
@@ -21,14 +22,16 @@ def _first_arrivals(transfers: DataFrame) -> DataFrame:
     """
     reached = transfers.where("bad > 0").groupBy(F.col("dst").alias("wallet")).agg(F.min("at").alias("since")).checkpoint()
     news = reached.withColumn("known", F.lit(None).cast("bigint"))
+    kept = kept_by_source(transfers.select("src", "dst", "at"))
     while not news.isEmpty():
         newly = (F.col("at") > F.col("since")) & (F.col("known").isNull() | (F.col("at") <= F.col("known")))
-        passed = transfers.join(news, transfers["src"] == news["wallet"]).where(newly).groupBy("dst").agg(F.min("at").alias("at"))
+        passed = kept.join(news, kept["src"] == news["wallet"]).where(newly).groupBy("dst").agg(F.min("at").alias("at"))
         merged = reached.join(passed, reached["wallet"] == passed["dst"], "full_outer").select(
             F.coalesce("wallet", "dst").alias("wallet"), F.least("since", "at").alias("since"), F.col("since").alias("known")
         ).checkpoint()
         reached = merged.select("wallet", "since")
         news = merged.where(F.col("known").isNull() | (F.col("since") < F.col("known")))
+    kept.unpersist()
     return reached
 
 
@@ -40,11 +43,12 @@ def trace_tainted_funds(txns: DataFrame, tainted_types: Sequence[str] = ("scam",
     columns are one transfer; those without both addresses or an event time don't count.
     """
     checkpoint_root(txns.sparkSession)
-    rows = txns.select(*TXN_COLUMNS).distinct().select(
+    rows = txns.select(
         normal_address("sending_address").alias("src"), normal_address("receiving_address").alias("dst"), event_seconds("timestamp").alias("at"),
-        F.coalesce(F.lower(strip("transaction_type")).isin(*tainted_types), F.lit(False)).alias("bad"),
+        F.coalesce(F.lower(strip("transaction_type")).isin(*tainted_types), F.lit(False)).alias("bad"), row_key(*TXN_COLUMNS).alias("row"),
     ).dropna()
-    transfers = rows.groupBy("src", "dst", "at").agg(F.count(F.lit(1)).alias("n"), F.count_if("bad").alias("bad")).checkpoint()
+    # Equal rows have the same wallets and time, so one shuffle by these finds and counts them.
+    transfers = rows.repartition("src", "dst", "at").distinct().groupBy("src", "dst", "at").agg(F.count(F.lit(1)).alias("n"), F.count_if("bad").alias("bad")).checkpoint()
     arrivals = _first_arrivals(transfers)
     # Both sides were written, so adaptive execution can split the transfers of a busy sender.
     sent = transfers.join(arrivals, transfers["src"] == arrivals["wallet"], "left")

@@ -9,7 +9,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import ntz_to_seconds
+from ledgerlake.functions.columns import ntz_to_seconds, row_key
 from ledgerlake.operators import flows
 from ledgerlake.operators.history import history_features, sale_total_revisions
 from ledgerlake.operators.landing import standardize_transactions
@@ -89,6 +89,12 @@ def test_busiest_wallet_is_spread_over_tasks(spark):
     assert sorted_by_time and all(re.search(r"\[sender#\d+, day#\d+L?\], \[at#", line) for line in sorted_by_time)
 
 
+def test_row_keys_tell_rows_apart(spark):
+    rows = [("a", None), (None, "a"), ("", "a"), ("a", ""), (None, None), ("", ""), ("1:a", None), ("a", "-"), ("a-", None), ("a1:b", ""), ("a", "b")]
+    keys = spark.createDataFrame(rows * 2, "x string, y string").select(row_key("x", "y").alias("key"))
+    assert sorted(r["count"] for r in keys.groupBy("key").count().collect()) == [2] * len(rows)
+
+
 def test_transactions_in_other_spellings_are_one(spark):
     record = {"timestamp": "1700000000", "sending_address": "0xA", "receiving_address": "0xb", "amount": "5", "transaction_type": "sale", "location_region": "Asia", "ip_prefix": "10.1", "login_frequency": "3", "risk_score": "0"}
     same = [{}, {"timestamp": " 1700000000000\t"}, {"sending_address": "0xa "}, {"amount": "+5.000"}, {"transaction_type": "\tSALE"}, {"location_region": "asia"}, {"ip_prefix": " 10.1"}, {"login_frequency": "3.7"}, {"risk_score": "-0.0"}]
