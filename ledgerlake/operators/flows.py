@@ -1,8 +1,7 @@
 """What wallets do over time: funds that return, and sessions of activity.
 
 Both follow events in time order.  One wallet may take part in a third of them, so
-its events are cut by day before any window sorts them: within a day an address has
-at most 86,400 distinct seconds, however many transactions it makes.
+its events are cut by day before any window sorts them.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import normal_address, to_number
+from ledgerlake.functions import normal_address, row_key, to_number
 from ledgerlake.functions.columns import event_seconds, seconds_to_ntz
 from ledgerlake.schemas import TXN_COLUMNS
 
@@ -46,14 +45,14 @@ def round_trip_transfers(txns: DataFrame) -> DataFrame:
     return counted.agg(F.count(F.lit(1)).alias("transfer_count"), F.count("wait").alias("returned_count"), F.min("wait").alias("fastest_return_seconds")).where("returned_count > 0")
 
 
-def _session_starts(seconds: DataFrame, pause: int) -> DataFrame:
-    """``(sender, at, started)`` for distinct ``(sender, at)``: when the session of each second began.
+def _with_session_start(moments: DataFrame, pause: int) -> DataFrame:
+    """Rows with a ``sender``, ``day`` and second ``at``, and when the session of that second ``started``.
 
     Sessions are built within each sender's days, then joined at midnight.
     """
     in_day = Window.partitionBy("sender", "day").orderBy("at")
     begins = F.lag("at").over(in_day).isNull() | (F.col("at") - F.lag("at").over(in_day) > pause)
-    daily = seconds.withColumn("day", _day("at")).withColumn("begin", F.when(begins, F.col("at")))
+    daily = moments.withColumn("begin", F.when(begins, F.col("at")))
     daily = daily.withColumn("begin", F.max("begin").over(in_day))
     days = daily.groupBy("sender", "day").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.max("begin").alias("last_begin"))
     by_day = Window.partitionBy("sender").orderBy("day")  # a row for each day
@@ -63,7 +62,7 @@ def _session_starts(seconds: DataFrame, pause: int) -> DataFrame:
     carried = F.last("began", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     days = days.withColumn("apart", apart).withColumn("began", began).withColumn("opened", F.when(F.col("apart"), F.col("first")).otherwise(carried))
     joined = daily.join(days.select("sender", "day", "first", "opened"), ["sender", "day"])
-    return joined.select("sender", "at", F.when(F.col("begin") == F.col("first"), F.col("opened")).otherwise(F.col("begin")).alias("started"))
+    return joined.select(*moments.columns, F.when(F.col("begin") == F.col("first"), F.col("opened")).otherwise(F.col("begin")).alias("started"))
 
 
 def sender_sessions(txns: DataFrame, pause: int = 1800) -> DataFrame:
@@ -72,11 +71,13 @@ def sender_sessions(txns: DataFrame, pause: int = 1800) -> DataFrame:
     ``(sender, session_start, session_end, row_count, distinct_receivers, total_amount)`` per session.  Rows equal in all data
     columns count once.  ``total_amount`` sums the amounts that are numbers, NULL if none is.  Rows without a sender or an event time don't count.
     """
-    rows = txns.select(*TXN_COLUMNS).distinct()
-    events = rows.select(normal_address("sending_address").alias("sender"), event_seconds("timestamp").alias("at"), normal_address("receiving_address").alias("receiver"), to_number("amount").alias("amount"))
-    moments = events.dropna(subset=["sender", "at"]).groupBy("sender", "at", "receiver").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
-    starts = _session_starts(moments.select("sender", "at").distinct(), pause)
-    sessions = moments.join(starts, ["sender", "at"]).groupBy("sender", "started", "receiver").agg(F.max("at").alias("at"), F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+    events = txns.select(
+        normal_address("sending_address").alias("sender"), event_seconds("timestamp").alias("at"), normal_address("receiving_address").alias("receiver"), to_number("amount").alias("amount"), row_key(*TXN_COLUMNS).alias("row")
+    ).dropna(subset=["sender", "at"]).withColumn("day", _day("at"))
+    # Equal rows have the same sender and day, so one shuffle by these serves all that is done within a day.
+    rows = events.repartition("sender", "day").distinct()
+    moments = rows.groupBy("sender", "day", "at", "receiver").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    sessions = _with_session_start(moments, pause).groupBy("sender", "started", "receiver").agg(F.max("at").alias("at"), F.sum("n").alias("n"), F.sum("amount").alias("amount"))
     return sessions.groupBy("sender", "started").agg(F.max("at").alias("ended"), F.sum("n").alias("row_count"), F.count("receiver").alias("distinct_receivers"), F.sum("amount").alias("total_amount")).select(
         "sender", seconds_to_ntz(F.col("started")).alias("session_start"), seconds_to_ntz(F.col("ended")).alias("session_end"), "row_count", "distinct_receivers", "total_amount"
     )

@@ -95,6 +95,15 @@ def test_row_keys_tell_rows_apart(spark):
     assert sorted(r["count"] for r in keys.groupBy("key").count().collect()) == [2] * len(rows)
 
 
+def test_sessions_move_transactions_by_sender_and_day_first(spark):
+    with split_joins(spark):
+        plan = flows.sender_sessions(_txns(spark, _random_rows(3)))
+        plan._jdf.collectToPython()
+        final = plan._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # Equal rows, moments and sessions of a day are all found where the first shuffle put them.
+    assert "hashpartitioning(timestamp" not in final and not re.search(r"hashpartitioning\(sender#\d+, at#", final)
+
+
 def test_transactions_in_other_spellings_are_one(spark):
     record = {"timestamp": "1700000000", "sending_address": "0xA", "receiving_address": "0xb", "amount": "5", "transaction_type": "sale", "location_region": "Asia", "ip_prefix": "10.1", "login_frequency": "3", "risk_score": "0"}
     same = [{}, {"timestamp": " 1700000000000\t"}, {"sending_address": "0xa "}, {"amount": "+5.000"}, {"transaction_type": "\tSALE"}, {"location_region": "asia"}, {"ip_prefix": " 10.1"}, {"login_frequency": "3.7"}, {"risk_score": "-0.0"}]
