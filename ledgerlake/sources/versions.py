@@ -13,15 +13,20 @@ import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions import row_key
 from ledgerlake.schemas import PARTITION_COLUMN
 from ledgerlake.sources.files import scan_files
 from ledgerlake.sources.lake import deal_into_files
+from ledgerlake.sources.workspace import checkpoint_root
+
+#: Up to this many repeated rows are sent to every executor, some 100 bytes each; with more, the lake's rows are shuffled.
+BROADCAST_ROWS = 4_000_000
 
 _LOG = "number long, version string, part string"
 
@@ -44,15 +49,21 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType, by: str =
 
     The partitions are fixed when this is called, so a later switch does not change what the result holds.
     """
+    rows = _rows_in_use(spark, path, schema, by)
+    return spark.createDataFrame([], schema) if rows is None else rows.select(*schema.names)
+
+
+def _rows_in_use(spark: SparkSession, path: str, schema: T.StructType, by: str) -> DataFrame | None:
+    """The rows in use, as a scan that still knows their files; None without any."""
     held = _held(spark, path)
     if not held:
-        return spark.createDataFrame([], schema)
+        return None
     within = T.StructType([*schema.fields, T.StructField("version", T.StringType())])
     in_use = (
         (F.col("version") == version) & reduce(or_, ([F.col(by).isNull()] if None in parts else []) + [F.col(by).isin([p for p in parts if p is not None])])
         for version, parts in held.items()
     )
-    return spark.read.schema(within).parquet(f"{path}/rows").where(reduce(or_, in_use)).select(*schema.names)
+    return spark.read.schema(within).parquet(f"{path}/rows").where(reduce(or_, in_use))
 
 
 def stage(df: DataFrame, path: str, by: str = PARTITION_COLUMN, compression: str = "snappy") -> str:
@@ -79,14 +90,27 @@ def drop_repeats(spark: SparkSession, path: str, schema: T.StructType, by: str =
     """Stage the distinct rows of every partition that holds repeated ones; returns the version to switch to.
 
     NULLs count as equal.  Copies in different partitions stay.  Without repeats nothing is written and the result is None.
+
+    The text of a row is represented by 16 bytes of its SHA-256, so its columns are not shuffled.  Of equal rows, one stays where it is.
     """
-    rows = read_current(spark, path, schema, by)
-    repeated = rows.groupBy(*rows.columns).count().where("count > 1").select(by).distinct().collect()
-    faulty = [r[0] for r in repeated]
+    rows = _rows_in_use(spark, path, schema, by)
+    if rows is None:
+        return None
+    checkpoint_root(spark)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    keys = ["_text", *(n for n in schema.names if n not in texts)]
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    rows = rows.select(*schema.names, (row_key(*texts) if texts else F.lit(None)).alias("_text"), place.alias("_place"))
+    groups = rows.groupBy(*{by: None, **dict.fromkeys(keys)}).agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_kept"))
+    repeated = groups.where("_n > 1").select(F.col(by).alias("_part"), *(F.col(k).alias(f"_of_{k}") for k in keys), "_kept").checkpoint()
+    faulty = dict(map(tuple, repeated.groupBy("_part").count().collect()))
     if not faulty:
         return None
     chosen = F.col(by).isin([p for p in faulty if p is not None]) | (F.col(by).isNull() if None in faulty else F.lit(False))
-    return stage(rows.where(chosen).distinct(), path, by)
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys))
+    known = F.broadcast(repeated) if sum(faulty.values()) <= BROADCAST_ROWS else repeated
+    kept = rows.where(chosen).join(known, same, "left").where(F.col("_kept").isNull() | (F.col("_kept") == F.col("_place")))
+    return stage(kept.select(*schema.names), path, by)
 
 
 def compact_partitions(

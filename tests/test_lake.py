@@ -88,6 +88,20 @@ def test_readers_keep_old_rows_until_the_switch(spark, scratch):
     assert current() == sorted((set(old) - {("2", "d2")}) | {("9", "d2")}, key=str)
 
 
+def test_repeats_are_found_without_moving_whole_rows(spark, scratch, monkeypatch):
+    path, schema = os.path.join(scratch, "lake"), "text string, amount double, anomesdia string"
+    rows = [("long " * 50 + str(i % 90), float(i % 3), f"d{i % 2}") for i in range(180)] + [(None, None, None)] * 2
+    versions.replace_partitions(spark.createDataFrame(rows, schema).repartition(4), path)
+    staged = []
+    monkeypatch.setattr(versions, "stage", lambda df, *_: staged.append(df) or "unread")
+    typed = spark.createDataFrame([], schema).schema
+    for most in (versions.BROADCAST_ROWS, 0):
+        monkeypatch.setattr(versions, "BROADCAST_ROWS", most)
+        versions.drop_repeats(spark, path, typed)
+        assert sorted(map(tuple, staged[-1].collect()), key=str) == sorted(set(rows), key=str)
+    assert "Exchange hashpartitioning" not in staged[0]._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize(("file_format", "codec"), [("parquet", "gzip"), ("csv", "gzip"), ("json", "gzip"), ("json", "none"), ("csv", "none")])
 def test_every_value_survives_every_format(spark, scratch, file_format, codec):
     odd = [None, "", " ", " x\t", "a,b", 'say "hi"', '"', '""', "line\nbreak", "\r", "a\r\nb\n", "\\", "\\n", "ß漢🙂\u00a0", "null", "\ufeffx", "#c", "'"]
