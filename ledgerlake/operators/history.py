@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import normal_address, to_number
+from ledgerlake.functions import normal_address, row_key, to_number
 from ledgerlake.functions.columns import epoch_day, event_seconds, seconds_to_ntz
 from ledgerlake.schemas import TXN_COLUMNS
-from ledgerlake.sources.workspace import scratch_path
 
 DAY = 86_400
 
@@ -18,33 +17,24 @@ def _add(a: Column, b: Column) -> Column:
     return F.coalesce(a + b, a, b)
 
 
-def _seconds_before(moments: DataFrame) -> DataFrame:
-    """What came before each ``(sender, at)``, from rows ``(sender, at, n, amount)`` that are one a second.
+def _in_days(txns: DataFrame) -> DataFrame:
+    """Every transaction once on its own day, and what other rows of its ``wallet`` and ``day`` tell about its past.
 
-    The day before a moment is its own calendar day up to it, and the day before that from the same time of day on.
-    Both are running totals, so each day of a busy sender is sorted by itself and nothing is subtracted.
+    Rows with a ``sender`` are transactions of that day.  Rows with ``to`` tell that the wallet's first transfer to that receiver
+    was ``at`` that second.  The others are transactions of the day before.  Senders and receivers are told apart by 16 bytes.
     """
+    rows = txns.select(
+        normal_address("sending_address").alias("sender"), event_seconds("timestamp").alias("at"), normal_address("receiving_address").alias("receiver"),
+        "receiving_address", "transaction_type", "amount", "anomaly", row_key(*TXN_COLUMNS).alias("row"),
+    ).dropna(subset=["sender", "at"]).withColumn("wallet", row_key("sender"))
     day = F.floor(F.col("at") / DAY)
-    placed = moments.select("*", F.explode(F.array(day, day + 1)).alias("day"), (F.col("at") % DAY).alias("time"))
-    own = F.col("day") == day
-    earlier = Window.partitionBy("sender", "day").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
-    yesterday = Window.partitionBy("sender", "day").orderBy(F.desc("time")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    recent = placed.select(
-        "sender", "at", "day", own.alias("own"),
-        F.sum(F.when(own, F.col("n"))).over(earlier).alias("today"),
-        F.max(F.when(own, F.col("at"))).over(earlier).alias("last"),
-        _add(F.sum(F.when(own, F.col("amount"))).over(earlier), F.sum(F.when(~own, F.col("amount"))).over(yesterday)).alias("amount_1d"),
-        F.sum(F.when(~own, F.col("n"))).over(yesterday).alias("yesterday"),
-    ).where("own")
-    past = Window.partitionBy("sender").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)  # a row for each day
-    days = moments.groupBy("sender", day.alias("day")).agg(F.sum("n").alias("n"), F.max("at").alias("at"))
-    days = days.select("sender", "day", F.sum("n").over(past).alias("before"), F.max("at").over(past).alias("last_day"))
-    return recent.join(days, ["sender", "day"]).select(
-        "sender", "at", "amount_1d",
-        F.coalesce(_add(F.col("before"), F.col("today")), F.lit(0)).alias("prior_count"),
-        F.coalesce(_add(F.col("yesterday"), F.col("today")), F.lit(0)).alias("count_1d"),
-        (F.col("at") - F.coalesce("last", "last_day")).alias("seconds_since_last"),
-    )
+    placed = rows.select("*", F.explode(F.array(day, day + 1)).alias("day"))
+    only_today = (F.when(F.col("day") == day, F.col(c)).alias(c) for c in ("sender", "receiving_address", "transaction_type", "anomaly"))
+    placed = placed.select("wallet", "day", "at", "row", "amount", *only_today)
+    firsts = rows.where(F.col("receiver").isNotNull()).groupBy("wallet", row_key("receiver").alias("to")).agg(F.min("at").alias("at")).withColumn("day", day)
+    # Equal rows have the same wallet and day, so this one shuffle serves all that is done within a day.  Neither is ever
+    # null, but a join by them would else filter one of its sides below the shuffle, which then ran twice.
+    return placed.unionByName(firsts, allowMissingColumns=True).where("wallet IS NOT NULL AND day IS NOT NULL").repartition("wallet", "day").distinct()
 
 
 def history_features(txns: DataFrame) -> DataFrame:
@@ -54,20 +44,36 @@ def history_features(txns: DataFrame) -> DataFrame:
     ``prior_count`` and ``seconds_since_last`` look at the whole past, ``count_1d`` and ``amount_1d`` at the last 86,400 seconds.
     ``new_receiver`` tells whether the sender had never sent there, NULL without a receiver.
     Nothing of the same second or later is used, so a model learns only from what it will have when it judges.
+
+    The day before a moment is its own calendar day up to it, and the day before that from the same time of day on.
+    Both are running totals, so each day of a busy sender is sorted by itself and nothing is subtracted.
     """
-    keys = normal_address("sending_address").alias("sender"), event_seconds("timestamp").alias("at"), normal_address("receiving_address").alias("receiver")
-    path = scratch_path(txns.sparkSession, "distinct-transactions")  # written, as it is read three times
-    txns.select(*TXN_COLUMNS).distinct().select(*keys, "receiving_address", "transaction_type", "amount", "anomaly").dropna(subset=["sender", "at"]).write.parquet(path)
-    rows = txns.sparkSession.read.parquet(path)
-    moments = rows.groupBy("sender", "at").agg(F.count(F.lit(1)).alias("n"), F.sum(to_number("amount")).alias("amount"))
-    # Joined by the time of the first transfer too, so that a busy pair of wallets is not one key.
-    firsts = rows.groupBy("sender", "receiver").agg(F.min("at").alias("at")).withColumnRenamed("receiver", "to").withColumn("first", F.lit(True))
-    known = rows.join(_seconds_before(moments), ["sender", "at"])
-    known = known.join(firsts.withColumnsRenamed({"sender": "from", "at": "since"}), (F.col("sender") == F.col("from")) & (F.col("at") == F.col("since")) & F.col("receiver").eqNullSafe(F.col("to")), "left")
-    new = F.when(F.col("receiver").isNotNull(), F.coalesce("first", F.lit(False)))
-    return known.select(
+    own, first = F.col("sender").isNotNull(), F.col("to").isNotNull()
+    rows = _in_days(txns)
+    past = Window.partitionBy("wallet").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)  # a row for each day
+    days = rows.groupBy("wallet", "day").agg(F.count_if(own).alias("n"), F.max(F.when(own, F.col("at"))).alias("at")).where("n > 0")
+    days = days.select("wallet", "day", F.sum("n").over(past).alias("before"), F.max("at").over(past).alias("last_day"))
+    within = rows.withColumn("receiver", normal_address("receiving_address")).withColumn("to", F.when(first, F.col("to")).when(F.col("receiver").isNotNull(), row_key("receiver")))
+    within = within.select("*", F.when(~own, F.when(F.col("to").isNull(), 1)).alias("from_yesterday"), (F.col("at") % DAY).alias("time"), to_number("amount").alias("value"))
+    yesterdays = F.col("from_yesterday") == 1
+    same_receiver = Window.partitionBy("wallet", "day", "to")
+    earlier = Window.partitionBy("wallet", "day").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
+    yesterday = Window.partitionBy("wallet", "day").orderBy(F.desc("time")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = within.select(
+        "*",
+        F.max(F.when(~own, F.col("at"))).over(same_receiver).alias("first"),
+        F.sum(F.when(own, 1)).over(earlier).alias("today"),
+        F.max(F.when(own, F.col("at"))).over(earlier).alias("last"),
+        _add(F.sum(F.when(own, F.col("value"))).over(earlier), F.sum(F.when(yesterdays, F.col("value"))).over(yesterday)).alias("amount_1d"),
+        F.sum("from_yesterday").over(yesterday).alias("yesterday"),
+    ).where(own)
+    return known.join(days, ["wallet", "day"]).select(
         "sender", seconds_to_ntz(F.col("at")).alias("event_time"), "receiving_address", "transaction_type", "amount", "anomaly",
-        "prior_count", "seconds_since_last", "count_1d", "amount_1d", new.alias("new_receiver"),
+        F.coalesce(_add(F.col("before"), F.col("today")), F.lit(0)).alias("prior_count"),
+        (F.col("at") - F.coalesce("last", "last_day")).alias("seconds_since_last"),
+        F.coalesce(_add(F.col("yesterday"), F.col("today")), F.lit(0)).alias("count_1d"),
+        "amount_1d",
+        F.when(F.col("to").isNotNull(), F.coalesce(F.col("first") == F.col("at"), F.lit(False))).alias("new_receiver"),
     )
 
 

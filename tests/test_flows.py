@@ -133,6 +133,15 @@ def test_history_features_match_a_loop_over_earlier_transactions(spark):
     assert ("x", DAY, ".5", 2, DAY, 2, 7.0, False) in want and ("x", DAY + 1, "+2.", 3, 1, 1, 0.5, None) in want
 
 
+def test_history_features_shuffle_transactions_once(spark):
+    with split_joins(spark):
+        plan = history_features(_txns(spark, _random_rows(3)))
+        plan._jdf.collectToPython()
+        final = plan._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # All that is done within a day reads the one shuffle of whole transactions.
+    assert re.search(r"ReusedExchange \[wallet.*REPARTITION_BY_COL", final) and "hashpartitioning(timestamp" not in final
+
+
 def _transfers(spark, rows):
     """Landed rows from ``(timestamp, sender, receiver, transaction type)``."""
     return _txns(spark, [(*r[:3], "1") for r in rows]).limit(0).unionByName(
